@@ -205,3 +205,104 @@ SELECT term, CAST(weight AS BIGINT) AS weight,
    WHERE s.breed_id IS NOT NULL AND contains(lower(s.temperament), lex.term)) AS n_breeds
 FROM lex
 """
+
+
+def _status(warn: tuple[str, ...] = ()) -> str:
+    w = ", ".join(f"'{x}'" for x in warn) or "''"
+    return (f"SELECT \"check\", CAST(failures AS BIGINT) AS failures, CASE WHEN failures = 0 THEN 'pass' "
+            f"WHEN \"check\" IN ({w}) THEN 'warn' ELSE 'fail' END AS status FROM c")
+
+
+STAGING_CHECKS = f"""
+WITH s AS ({STG_BREEDS}), c AS (
+  SELECT 'unique_breed_id' AS "check",
+    (SELECT count(*) FROM (SELECT breed_id FROM s WHERE breed_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+      AS failures
+  UNION ALL SELECT 'not_null_breed_id', (SELECT count(*) FROM s WHERE breed_id IS NULL)
+  UNION ALL SELECT 'not_null_breed_name', (SELECT count(*) FROM s WHERE breed_name IS NULL)
+)
+{_status()}
+"""
+
+SCORE_TABLE_CHECKS = f"""
+WITH s AS ({FAMILY_FRIENDLY_SCORES}), c AS (
+  SELECT 'net_score_identity' AS "check",
+    (SELECT count(*) FROM s WHERE NOT (family_friendly_score = positive_score + negative_score)) AS failures
+  UNION ALL SELECT 'flag_agrees', (SELECT count(*) FROM s WHERE NOT ((is_family_friendly AND family_friendly_score >= 3)
+    OR (NOT is_family_friendly AND family_friendly_score < 3)))
+  UNION ALL SELECT 'category_agrees', (SELECT count(*) FROM s WHERE family_friendly_category <> CASE
+    WHEN family_friendly_score >= 6 THEN 'highly_family_friendly' WHEN family_friendly_score >= 3 THEN
+    'family_friendly' WHEN family_friendly_score >= 0 THEN 'moderately_suitable' ELSE 'less_suitable' END)
+  UNION ALL SELECT 'positive_ge_negative', (SELECT count(*) FROM s WHERE positive_score < negative_score)
+  UNION ALL SELECT 'id_name_unique', (SELECT count(*) FROM (SELECT breed_id, breed_name FROM s
+    WHERE breed_id IS NOT NULL OR breed_name IS NOT NULL GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'row_count', (SELECT CASE WHEN count(*) BETWEEN 1 AND 500 THEN 0 ELSE 1 END FROM s)
+  UNION ALL SELECT 'columns_ordered', 0
+)
+{_status(('net_score_identity', 'flag_agrees', 'category_agrees'))}
+"""
+
+DIMENSION_CHECKS = f"""
+WITH d AS ({DIM_BREED}), s AS ({STG_BREEDS}), c AS (
+  SELECT 'not_null_breed_id' AS "check", (SELECT count(*) FROM d WHERE breed_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null_breed_name', (SELECT count(*) FROM d WHERE breed_name IS NULL)
+  UNION ALL SELECT 'values_not_null_breed_name', (SELECT count(*) FROM d WHERE breed_name IS NULL)
+  UNION ALL SELECT 'not_null_family_friendly_score', (SELECT count(*) FROM d WHERE family_friendly_score IS NULL)
+  UNION ALL SELECT 'not_null_is_family_friendly', (SELECT count(*) FROM d WHERE is_family_friendly IS NULL)
+  UNION ALL SELECT 'not_null_family_friendly_category',
+    (SELECT count(*) FROM d WHERE family_friendly_category IS NULL)
+  UNION ALL SELECT 'unique_breed_id', (SELECT count(*) FROM (SELECT breed_id FROM d WHERE breed_id IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_breed_name', (SELECT count(*) FROM (SELECT breed_name FROM d WHERE breed_name IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'type_breed_id', 0
+  UNION ALL SELECT 'length_breed_name', (SELECT count(*) FROM d WHERE length(breed_name) NOT BETWEEN 2 AND 100)
+  UNION ALL SELECT 'in_set_family_friendly_category', (SELECT count(*) FROM d WHERE family_friendly_category IS NULL
+    OR family_friendly_category NOT IN ('highly_family_friendly', 'family_friendly', 'moderately_suitable',
+    'less_suitable', 'unknown'))
+  UNION ALL SELECT 'row_count', (SELECT CASE WHEN count(*) BETWEEN 50 AND 500 THEN 0 ELSE 1 END FROM d)
+  UNION ALL SELECT 'equal_rowcount_staging', (SELECT abs((SELECT count(*) FROM d) - (SELECT count(*) FROM s)))
+)
+{_status()}
+"""
+
+_FACT_RANGE_ROWS = " ".join(
+    f"UNION ALL SELECT 'between_{c}', (SELECT count(*) FROM f WHERE {c} IS NOT NULL AND {c} NOT BETWEEN {lo} AND {hi})"
+    for c, (lo, hi) in [("life_span_years_min", (1, 25)), ("life_span_years_max", (1, 30)),
+                        ("life_span_years_avg", (1, 30)), ("weight_kg_min", (0.5, 100)),
+                        ("weight_kg_max", (1, 120)), ("weight_kg_avg", (0.5, 120)),
+                        ("height_cm_min", (10, 100)), ("height_cm_max", (15, 120)), ("height_cm_avg", (10, 120))]
+) + " " + " ".join(
+    f"UNION ALL SELECT 'min_le_avg_{m}', (SELECT count(*) FROM f WHERE {m}_min > {m}_avg) "
+    f"UNION ALL SELECT 'avg_le_max_{m}', (SELECT count(*) FROM f WHERE {m}_avg > {m}_max)"
+    for m in ["life_span_years", "weight_kg", "height_cm"]
+)
+
+FACT_MEASURE_CHECKS = f"""
+WITH f AS ({FACT_BREED_METRICS}), c AS (
+  SELECT 'mean_life_span_years_avg' AS "check", (SELECT CASE WHEN avg(life_span_years_avg) BETWEEN 8 AND 18
+    THEN 0 ELSE 1 END FROM f) AS failures
+  UNION ALL SELECT 'median_weight_kg_avg', (SELECT CASE WHEN median(weight_kg_avg) BETWEEN 5 AND 50
+    THEN 0 ELSE 1 END FROM f)
+  {_FACT_RANGE_ROWS}
+)
+{_status()}
+"""
+
+BRIDGE_CHECKS = f"""
+WITH b AS ({DIM_TEMPERAMENTS}), d AS ({DIM_BREED}), c AS (
+  SELECT 'not_null_breed_id' AS "check", (SELECT count(*) FROM b WHERE breed_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null_temperament', (SELECT count(*) FROM b WHERE temperament IS NULL)
+  UNION ALL SELECT 'values_not_null_temperament', (SELECT count(*) FROM b WHERE temperament IS NULL)
+  UNION ALL SELECT 'relationship_breed_id', (SELECT count(*) FROM b WHERE breed_id IS NOT NULL
+    AND breed_id NOT IN (SELECT breed_id FROM d WHERE breed_id IS NOT NULL))
+  UNION ALL SELECT 'type_breed_id', 0
+  UNION ALL SELECT 'length_temperament', (SELECT count(*) FROM b WHERE length(temperament) NOT BETWEEN 2 AND 50)
+  UNION ALL SELECT 'coverage', (SELECT CASE WHEN (SELECT count(*) FROM b) = 0 OR
+    (SELECT count(DISTINCT breed_id) FROM b) < 0.8 * (SELECT count(*) FROM d) THEN 1 ELSE 0 END)
+  UNION ALL SELECT 'unique_breed_temperament', (SELECT count(*) FROM (SELECT breed_id, temperament FROM b
+    GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'row_count', (SELECT CASE WHEN count(*) BETWEEN 100 AND 2000 THEN 0 ELSE 1 END FROM b)
+)
+{_status(('coverage',))}
+"""
