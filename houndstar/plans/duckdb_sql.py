@@ -306,3 +306,74 @@ WITH b AS ({DIM_TEMPERAMENTS}), d AS ({DIM_BREED}), c AS (
 )
 {_status(('coverage',))}
 """
+
+_UNIQUE_RESULTS = """
+SELECT * FROM check_results
+QUALIFY row_number() OVER (PARTITION BY invocation_id, unique_id ORDER BY generated_at) = 1
+"""
+
+SUMMARIZE_CHECK_RESULTS = f"""
+WITH u AS ({_UNIQUE_RESULTS}), s AS (
+  SELECT invocation_id, max(target) AS target, max(generated_at) AS finished_at, count(*) AS total,
+    count(*) FILTER (WHERE status = 'pass') AS passed, count(*) FILTER (WHERE status = 'fail') AS failed,
+    count(*) FILTER (WHERE status = 'warn') AS warnings,
+    coalesce(list_sort(list(unique_id) FILTER (WHERE status = 'fail')), []) AS failed_checks,
+    coalesce(list_sort(list(unique_id) FILTER (WHERE status = 'warn')), []) AS warned_checks
+  FROM u GROUP BY invocation_id
+)
+SELECT invocation_id, target, finished_at, total, passed, failed, warnings,
+  total - passed - failed - warnings AS other, failed_checks, warned_checks,
+  CASE WHEN failed > 0 THEN 'ERROR' WHEN warnings > 0 THEN 'WARNING' ELSE 'INFO' END AS severity
+FROM s
+"""
+
+QUALITY_GATE = f"""
+SELECT invocation_id, target, failed = 0 AND other = 0 AND total > 0 AS publish,
+  CASE WHEN failed = 0 AND other = 0 AND total > 0 THEN NULL WHEN failed > 0 THEN 'failed'
+       WHEN other > 0 THEN 'other' ELSE 'empty' END AS reason
+FROM ({SUMMARIZE_CHECK_RESULTS})
+"""
+
+LATEST_CHECK_STATUS = """
+SELECT target, unique_id, invocation_id, generated_at, status, failures FROM check_results
+QUALIFY row_number() OVER (PARTITION BY target, unique_id ORDER BY generated_at DESC, invocation_id DESC) = 1
+"""
+
+CHECK_FLAKINESS = f"""
+WITH u AS ({_UNIQUE_RESULTS}), l AS (
+  SELECT *, lag(status) OVER (PARTITION BY target, unique_id ORDER BY generated_at, invocation_id) AS prev
+  FROM u
+)
+SELECT target, unique_id, count(*) AS n_runs, count(*) FILTER (WHERE status = 'fail') AS n_fail,
+  count(*) FILTER (WHERE status = 'warn') AS n_warn, count(*) FILTER (WHERE status = 'error') AS n_error,
+  count(*) FILTER (WHERE prev IS NOT NULL AND prev <> status) AS n_flips,
+  arg_max(status, (generated_at, invocation_id)) AS last_status
+FROM l GROUP BY target, unique_id
+"""
+
+DEV_PROD_STATUS_DIFF = f"""
+WITH l AS ({LATEST_CHECK_STATUS})
+SELECT d.unique_id, d.status AS dev_status, p.status AS prod_status, d.generated_at AS dev_at,
+  p.generated_at AS prod_at
+FROM l d JOIN l p ON d.unique_id = p.unique_id AND d.target = 'dev' AND p.target = 'prod'
+WHERE d.status <> p.status
+"""
+
+ALERT_MATCHES = """
+SELECT DISTINCT r.insert_id, p.policy_name, r.logged_at
+FROM run_log r JOIN alert_policies p ON r.component = p.component AND r.severity = p.severity
+WHERE p.enabled AND (p.failed_above IS NULL OR (r.summary.failed IS NOT NULL AND r.summary.failed > p.failed_above))
+"""
+
+INGEST_HEALTH_BY_MONTH = """
+WITH u AS (SELECT DISTINCT insert_id, logged_at, severity FROM run_log WHERE component = 'breed-ingest')
+SELECT CAST(date_trunc('month', logged_at) AS DATE) AS month, count(*) AS n_runs,
+  count(*) FILTER (WHERE severity = 'ERROR') AS n_errors,
+  (count(*) FILTER (WHERE severity = 'ERROR'))::DOUBLE / count(*) AS error_rate
+FROM u GROUP BY 1
+"""
+
+RUN_LOG_DAILY_COUNTS = """
+WITH u AS (SELECT DISTINCT insert_id, logged_at, component, severity FROM run_log)
+SELECT CAST(logged_at AS DATE) AS day, component, severity, count(*) AS n_records FROM u GROUP BY 1, 2, 3
+"""

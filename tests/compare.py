@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,8 +34,10 @@ def _norm(v):
         return ("f", None if math.isnan(v) else round(v, 9))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return ("t", v.replace(tzinfo=None))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return ("t", v)
     if isinstance(v, dict):
         return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
