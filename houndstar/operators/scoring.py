@@ -96,13 +96,14 @@ def lexicon_table_score(rows: DataFrame, row_key: str, text: Column | str, lexic
         hits = _matches_by_broadcast(base.where(F.col("__text").isNotNull()), lex, "__text").select(row_key, "term", "weight")
     else:
         hits = _matches_by_grams(base.where(F.col("__text").isNotNull()), lex, "__text", row_key)
-    sums = hits.groupBy(row_key).agg(
-        F.sum(F.when(F.col("weight") > 0, F.col("weight")).otherwise(0)).cast("bigint").alias("positive_score"),
-        F.sum(F.when(F.col("weight") < 0, F.col("weight")).otherwise(0)).cast("bigint").alias("negative_score"),
+    sums = hits.groupBy(F.col(row_key).alias("__hit_key")).agg(
+        F.sum(F.when(F.col("weight") > 0, F.col("weight")).otherwise(0)).cast("bigint").alias("__pos"),
+        F.sum(F.when(F.col("weight") < 0, F.col("weight")).otherwise(0)).cast("bigint").alias("__neg"),
     )
-    out = base.select(row_key).join(sums, base[row_key].eqNullSafe(sums[row_key]), "left").select(
-        base[row_key],
-        F.coalesce(sums["positive_score"], F.lit(0).cast("bigint")).alias("positive_score"),
-        F.coalesce(sums["negative_score"], F.lit(0).cast("bigint")).alias("negative_score"),
+    keys = base.select(F.col(row_key).alias("__row_key"))
+    out = keys.join(sums, F.col("__row_key").eqNullSafe(F.col("__hit_key")), "left").select(
+        F.col("__row_key").alias(row_key),
+        F.coalesce(F.col("__pos"), F.lit(0).cast("bigint")).alias("positive_score"),
+        F.coalesce(F.col("__neg"), F.lit(0).cast("bigint")).alias("negative_score"),
     )
     return out.withColumn("score", F.col("positive_score") + F.col("negative_score"))

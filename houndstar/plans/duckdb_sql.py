@@ -377,3 +377,158 @@ RUN_LOG_DAILY_COUNTS = """
 WITH u AS (SELECT DISTINCT insert_id, logged_at, component, severity FROM run_log)
 SELECT CAST(logged_at AS DATE) AS day, component, severity, count(*) AS n_records FROM u GROUP BY 1, 2, 3
 """
+
+LOAD_PROFILE = """
+SELECT _dlt_load_id AS load_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+  count(*) FILTER (WHERE id IS NULL) AS n_null_id,
+  _dlt_load_id = (SELECT max(_dlt_load_id) FROM breed_raw) AS is_latest
+FROM breed_raw GROUP BY _dlt_load_id
+"""
+
+LOAD_AUDIT = """
+WITH r AS (SELECT _dlt_load_id AS load_id, count(*) AS n FROM breed_raw GROUP BY 1)
+SELECT coalesce(r.load_id, l.load_id) AS load_id, CAST(coalesce(r.n, 0) AS BIGINT) AS n_rows,
+  l.load_id IS NOT NULL AS committed, l.status, l.inserted_at,
+  CASE WHEN l.load_id IS NOT NULL AND coalesce(r.n, 0) > 0 THEN 'ok' WHEN l.load_id IS NULL THEN 'uncommitted'
+       ELSE 'empty' END AS state
+FROM r FULL OUTER JOIN load_log l ON r.load_id = l.load_id
+"""
+
+DUPLICATE_RAW_ROWS = """
+SELECT _dlt_id, _dlt_load_id, id, count(*) AS copies FROM breed_raw GROUP BY ALL HAVING count(*) > 1
+""".replace("GROUP BY ALL", "GROUP BY weight__imperial, weight__metric, height__imperial, height__metric, id, name, "
+            "breed_group, bred_for, life_span, temperament, origin, reference_image_id, _dlt_load_id, _dlt_id, "
+            "country_code, description, history")
+
+_KEYED_ROWS = """
+SELECT * FROM breed_raw WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY _dlt_id ORDER BY _dlt_load_id) = 1
+"""
+
+SAME_LOAD_CONFLICTS = f"""
+SELECT id AS breed_id, _dlt_load_id AS load_id, count(*) AS n_rows,
+  count(DISTINCT (weight__imperial, weight__metric, height__imperial, height__metric, id, name, breed_group,
+    bred_for, life_span, temperament, origin, reference_image_id, country_code, description, history))
+    AS n_variants,
+  max(_dlt_id) AS winner_row_id
+FROM ({_KEYED_ROWS}) GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+STALE_BREEDS = f"""
+WITH s AS ({STG_BREEDS}),
+  n AS (SELECT CAST(split_part(max(_dlt_load_id), '.', 1) AS BIGINT) AS t FROM breed_raw)
+SELECT breed_id, breed_name, _dlt_load_id AS last_load_id,
+  CAST(floor((n.t - CAST(split_part(_dlt_load_id, '.', 1) AS BIGINT)) / 86400) AS BIGINT) AS days_since
+FROM s, n
+WHERE breed_id IS NOT NULL AND n.t - CAST(split_part(_dlt_load_id, '.', 1) AS BIGINT) > 7776000
+"""
+
+UNPARSED_MEASUREMENTS = f"""
+WITH s AS ({STG_BREEDS})
+SELECT 'weight' AS measure, count(weight_metric_raw) AS n_raw,
+  count(*) FILTER (WHERE weight_metric_raw IS NOT NULL AND weight_kg_min IS NULL) AS n_min_null,
+  count(*) FILTER (WHERE weight_metric_raw IS NOT NULL AND weight_kg_max IS NULL) AS n_max_null,
+  count(*) FILTER (WHERE weight_metric_raw IS NOT NULL AND weight_kg_min IS NULL AND weight_kg_max IS NULL)
+    AS n_both_null FROM s
+UNION ALL
+SELECT 'height', count(height_metric_raw),
+  count(*) FILTER (WHERE height_metric_raw IS NOT NULL AND height_cm_min IS NULL),
+  count(*) FILTER (WHERE height_metric_raw IS NOT NULL AND height_cm_max IS NULL),
+  count(*) FILTER (WHERE height_metric_raw IS NOT NULL AND height_cm_min IS NULL AND height_cm_max IS NULL) FROM s
+UNION ALL
+SELECT 'life_span', count(life_span_raw),
+  count(*) FILTER (WHERE life_span_raw IS NOT NULL AND life_span_years_min IS NULL),
+  count(*) FILTER (WHERE life_span_raw IS NOT NULL AND life_span_years_max IS NULL),
+  count(*) FILTER (WHERE life_span_raw IS NOT NULL AND life_span_years_min IS NULL AND life_span_years_max IS NULL)
+  FROM s
+"""
+
+_CLEAN_CONTENT = ", ".join(
+    "id" if c == "id" else _clean(c) for c in
+    ["weight__imperial", "weight__metric", "height__imperial", "height__metric", "id", "name", "breed_group",
+     "bred_for", "life_span", "temperament", "origin", "reference_image_id", "country_code", "description",
+     "history"])
+
+BREED_VERSION_HISTORY = f"""
+WITH k AS (SELECT id, _dlt_load_id, _dlt_id, ({_CLEAN_CONTENT}) AS content FROM ({_KEYED_ROWS})),
+  l AS (SELECT *, lag(content) OVER (PARTITION BY id ORDER BY _dlt_load_id, _dlt_id) AS prev FROM k),
+  g AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev IS DISTINCT FROM content THEN 1 ELSE 0 END)
+    OVER (PARTITION BY id ORDER BY _dlt_load_id, _dlt_id ROWS UNBOUNDED PRECEDING) AS grp FROM l),
+  i AS (SELECT id, grp, arg_min(_dlt_id, (_dlt_load_id, _dlt_id)) AS from_row_id,
+    min(_dlt_load_id) AS valid_from_load, count(*) AS n_versions FROM g GROUP BY id, grp)
+SELECT id AS breed_id, from_row_id, valid_from_load,
+  lead(valid_from_load) OVER (PARTITION BY id ORDER BY grp) AS valid_to_load, n_versions,
+  lead(valid_from_load) OVER (PARTITION BY id ORDER BY grp) IS NULL AS is_current
+FROM i
+"""
+
+SCORE_CHANGES = f"""
+WITH k AS (
+  SELECT id, _dlt_load_id, _dlt_id, {_clean('temperament')} AS t FROM ({_KEYED_ROWS})
+), s AS (
+  SELECT id, _dlt_load_id, _dlt_id,
+    CASE WHEN t IS NULL THEN 0 ELSE {_score('t', '+')} + {_score('t', '-')} END AS score FROM k
+), c AS (
+  SELECT *, CASE WHEN score >= 6 THEN 'highly_family_friendly' WHEN score >= 3 THEN 'family_friendly'
+    WHEN score >= 0 THEN 'moderately_suitable' ELSE 'less_suitable' END AS category FROM s
+), l AS (
+  SELECT *, lag(category) OVER w AS old_category, lag(score) OVER w AS old_score FROM c
+  WINDOW w AS (PARTITION BY id ORDER BY _dlt_load_id, _dlt_id)
+)
+SELECT id AS breed_id, _dlt_load_id AS load_id, _dlt_id AS row_id, old_category, category AS new_category,
+  CAST(old_score AS BIGINT) AS old_score, CAST(score AS BIGINT) AS new_score
+FROM l WHERE old_category IS NOT NULL AND old_category <> category
+"""
+
+STAGING_AS_OF_LOAD = STG_BREEDS.replace(
+    "SELECT * FROM breed_raw\n", "SELECT * FROM breed_raw WHERE _dlt_load_id <= '1760000000'\n")
+
+MART_CHANGE_REPORT = f"""
+WITH n AS ({DIM_BREED}),
+  o AS ({DIM_BREED.replace("FROM breed_raw", "FROM (SELECT * FROM breed_raw WHERE _dlt_load_id <= '1760000000')")}),
+  j AS (SELECT coalesce(o.breed_id, n.breed_id) AS breed_id, o.breed_id IS NULL AS added, n.breed_id IS NULL AS removed,
+    list_sort(list_filter([
+      CASE WHEN o.breed_name IS DISTINCT FROM n.breed_name THEN 'breed_name' END,
+      CASE WHEN o.breed_group IS DISTINCT FROM n.breed_group THEN 'breed_group' END,
+      CASE WHEN o.bred_for IS DISTINCT FROM n.bred_for THEN 'bred_for' END,
+      CASE WHEN o.origin IS DISTINCT FROM n.origin THEN 'origin' END,
+      CASE WHEN o.country_code IS DISTINCT FROM n.country_code THEN 'country_code' END,
+      CASE WHEN o.description IS DISTINCT FROM n.description THEN 'description' END,
+      CASE WHEN o.history IS DISTINCT FROM n.history THEN 'history' END,
+      CASE WHEN o.family_friendly_score IS DISTINCT FROM n.family_friendly_score THEN 'family_friendly_score' END,
+      CASE WHEN o.is_family_friendly IS DISTINCT FROM n.is_family_friendly THEN 'is_family_friendly' END,
+      CASE WHEN o.family_friendly_category IS DISTINCT FROM n.family_friendly_category
+        THEN 'family_friendly_category' END,
+      CASE WHEN o.weight_class IS DISTINCT FROM n.weight_class THEN 'weight_class' END,
+      CASE WHEN o.reference_image_id IS DISTINCT FROM n.reference_image_id THEN 'reference_image_id' END
+    ], lambda x: x IS NOT NULL)) AS diffs
+  FROM (SELECT * FROM o WHERE breed_id IS NOT NULL) o FULL OUTER JOIN (SELECT * FROM n WHERE breed_id IS NOT NULL) n
+    ON o.breed_id = n.breed_id)
+SELECT breed_id, CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+  CASE WHEN added OR removed THEN []::VARCHAR[] ELSE diffs END AS changed_columns
+FROM j WHERE added OR removed OR len(diffs) > 0
+"""
+
+TRAIT_LEXICON_SCORE = f"""
+WITH s AS ({STG_BREEDS}),
+  h AS (SELECT s.breed_id, w.weight FROM s JOIN trait_weights w ON contains(lower(s.temperament), lower(w.term)))
+SELECT s.breed_id,
+  CAST(coalesce((SELECT sum(weight) FROM h WHERE h.breed_id IS NOT DISTINCT FROM s.breed_id AND weight > 0), 0)
+    AS BIGINT) AS positive_score,
+  CAST(coalesce((SELECT sum(weight) FROM h WHERE h.breed_id IS NOT DISTINCT FROM s.breed_id AND weight < 0), 0)
+    AS BIGINT) AS negative_score,
+  CAST(coalesce((SELECT sum(weight) FROM h WHERE h.breed_id IS NOT DISTINCT FROM s.breed_id), 0) AS BIGINT)
+    AS score
+FROM s
+"""
+
+RAW_COLUMN_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, {WS}) = '') AS n_blank, "
+       f"count(DISTINCT {c}) AS n_distinct, CAST(max(length({c})) AS BIGINT) AS max_length FROM breed_raw"
+       if c != "id" else
+       "CAST(0 AS BIGINT) AS n_blank, count(DISTINCT id) AS n_distinct, CAST(NULL AS BIGINT) AS max_length "
+       "FROM breed_raw")
+    for c in ["weight__imperial", "weight__metric", "height__imperial", "height__metric", "id", "name",
+              "breed_group", "bred_for", "life_span", "temperament", "origin", "reference_image_id",
+              "_dlt_load_id", "_dlt_id", "country_code", "description", "history"])
