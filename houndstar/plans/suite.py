@@ -220,30 +220,55 @@ def bridge_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_checks(built["dim_temperaments"], bridge_suite(), _parents(built))
 
 
-def suite_failures(built: dict[str, DataFrame], results: DataFrame) -> DataFrame:
-    """Offending rows of every failing or warning check: model, check, row (JSON)."""
+def suite_failures(built: dict[str, DataFrame], flagged: list[tuple[str, str]]) -> DataFrame | None:
+    """Offending rows of the given (model, check) pairs: model, check, row (JSON)."""
     parents = _parents(built)
+    wanted = set(flagged)
     out = None
     for model, checks in full_suite().items():
         for ch in checks:
+            if (model, ch.name) not in wanted:
+                continue
             rows = failing_rows(built[model], ch, parents).select(F.lit(model).alias("model"), "check", "row")
             out = rows if out is None else out.unionByName(rows)
-    flagged = results.where(F.col("status") != "pass").select("model", "check")
-    return out.join(flagged, ["model", "check"], "left_semi")
+    return out
+
+
+def materialize_models(built: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Write each model once under ``target`` and return them as read back.
+
+    Checks then scan small Parquet tables instead of re-deriving staging from
+    the raw table for every check, and a lost executor costs one model's
+    write, not the whole suite.
+    """
+    spark = next(iter(built.values())).sparkSession
+    out = {}
+    for name, df in built.items():
+        path = os.path.join(target, name)
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
 
 
-def store_failures(built: dict[str, DataFrame], results: DataFrame, target: str) -> DataFrame:
-    """Write check results and offending rows side by side under ``target``.
+def store_failures(built: dict[str, DataFrame], target: str) -> DataFrame:
+    """Run the suite and write results and offending rows side by side under ``target``.
 
-    Results go to ``target/results``; offending rows to ``target/failures``,
+    Models go to ``target/models``, results to ``target/results`` and the
+    offending rows of every failing or warning check to ``target/failures``,
     partitioned by model and check. Returns the stored rows as read back.
     """
-    spark = results.sparkSession
-    results.write.mode("overwrite").parquet(os.path.join(target, "results"))
-    stored = spark.read.parquet(os.path.join(target, "results"))
-    suite_failures(built, stored).write.mode("overwrite").partitionBy("model", "check").parquet(
-        os.path.join(target, "failures"))
-    return spark.read.parquet(os.path.join(target, "failures")).select("model", "check", "row")
+    models_ = materialize_models(built, os.path.join(target, "models"))
+    spark = next(iter(models_.values())).sparkSession
+    suite_results(models_).write.mode("overwrite").parquet(os.path.join(target, "results"))
+    results = spark.read.parquet(os.path.join(target, "results"))
+    # One row per declared check at most: the list of flagged checks is bounded by the suite.
+    flagged = [(r.model, r.check) for r in results.where(F.col("status") != "pass").select("model", "check").collect()]
+    failures = suite_failures(models_, flagged)
+    path = os.path.join(target, "failures")
+    if failures is None:
+        failures = spark.createDataFrame([], "model string, check string, row string")
+    failures.write.mode("overwrite").partitionBy("model", "check").parquet(path)
+    return spark.read.schema("row string, model string, check string").parquet(path).select("model", "check", "row")
 
 
 def store_check_failures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -253,4 +278,4 @@ def store_check_failures(spark: SparkSession, data_dir: str, target: str | None
     """
     built = build_models(raw_table(spark, data_dir))
     target = target or scratch_path(checkpoint_dir(spark), "check-failures")
-    return store_failures(built, suite_results(built), target)
+    return store_failures(built, target)
