@@ -37,3 +37,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per session.
+
+    Steps that run Python inside tasks (grouped pandas functions, the archive
+    writer) import it there. The package is zipped into the checkpoint folder
+    when one is named, else next to the driver, and added with addPyFile.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    if spark.conf.get("houndstar.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and "://" not in base:
+        os.makedirs(base, exist_ok=True)
+        target = tempfile.mkdtemp(prefix="houndstar-package-", dir=base)
+    else:
+        target = tempfile.mkdtemp(prefix="houndstar-package-")
+    archive = shutil.make_archive(os.path.join(target, "houndstar"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="houndstar")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("houndstar.shipped", "true")
