@@ -532,3 +532,9 @@ RAW_COLUMN_PROFILE = " UNION ALL ".join(
     for c in ["weight__imperial", "weight__metric", "height__imperial", "height__metric", "id", "name",
               "breed_group", "bred_for", "life_span", "temperament", "origin", "reference_image_id",
               "_dlt_load_id", "_dlt_id", "country_code", "description", "history"])
+
+STREAMING_LOAD_COUNTS = """
+SELECT _dlt_load_id AS load_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+  count(*) FILTER (WHERE id IS NULL) AS n_null_id
+FROM breed_raw GROUP BY _dlt_load_id
+"""
