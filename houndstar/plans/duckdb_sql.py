@@ -538,3 +538,13 @@ SELECT _dlt_load_id AS load_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
   count(*) FILTER (WHERE id IS NULL) AS n_null_id
 FROM breed_raw GROUP BY _dlt_load_id
 """
+
+PAYLOAD_LATENESS = """
+WITH g AS (SELECT file_name, min(landed_at) AS first_landed_at, count(*) AS copies FROM breed_payloads GROUP BY 1),
+  f AS (SELECT *, strptime(regexp_extract(file_name, 'raw_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), '%Y%m%dT%H%M%SZ')
+    AS fetched FROM g)
+SELECT file_name, timezone('UTC', fetched) AS fetched_at, first_landed_at, copies,
+  CAST(floor((epoch_us(first_landed_at) - epoch_us(timezone('UTC', fetched))) / 1000000.0) AS BIGINT) AS lag_seconds,
+  floor((epoch_us(first_landed_at) - epoch_us(timezone('UTC', fetched))) / 1000000.0) > 86400 AS late
+FROM f
+"""
