@@ -152,3 +152,16 @@ def test_plans_stay_in_the_jvm(spark, sf001):
 def test_blank_to_null_strips_unicode_white_space(spark, text):
     got = spark.createDataFrame([(text,)], "s string").select(blank_to_null("s").alias("c")).first().c
     assert got == (text.strip() or None)
+
+
+def test_gram_join_equals_broadcast_join(spark, sf001, monkeypatch):
+    from houndstar.operators import scoring
+    from houndstar.plans import star
+    stg = star.stg_breeds(spark, sf001)
+    # Made-up short and long terms, so both the broadcast and the gram paths find matches.
+    extra = [("al", 1), ("e", -1), ("ty", 2)]
+    lexicon = spark.createDataFrame(models.FAMILY_FRIENDLY_TERMS + extra, "term string, weight bigint")
+    small = {tuple(r) for r in lexicon_table_score(stg, "breed_id", "temperament", lexicon).collect()}
+    monkeypatch.setattr(scoring, "BROADCAST_TERMS_LIMIT", 0)
+    large = {tuple(r) for r in lexicon_table_score(stg, "breed_id", "temperament", lexicon).collect()}
+    assert small == large and len(small) == stg.count()
