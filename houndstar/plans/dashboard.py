@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houndstar.functions.text import split_items, title_case
+from houndstar.operators.projection import preview
 from houndstar.operators.ranking import top_k
 from houndstar.plans import models
 from houndstar.plans.star import breeds_with_metrics, stg_breeds
@@ -184,3 +185,8 @@ def term_hit_counts(stg: DataFrame, pairs) -> DataFrame:
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged breeds each family-friendly lexicon term matched."""
     return term_hit_counts(stg_breeds(spark, data_dir), models.FAMILY_FRIENDLY_TERMS)
+
+
+def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the breed dimension in breed-id order: a quick look at the mart."""
+    return preview(models.dimension_from_staging(stg_breeds(spark, data_dir)), ["breed_id"], n=10)

@@ -548,3 +548,7 @@ SELECT file_name, timezone('UTC', fetched) AS fetched_at, first_landed_at, copie
   floor((epoch_us(first_landed_at) - epoch_us(timezone('UTC', fetched))) / 1000000.0) > 86400 AS late
 FROM f
 """
+
+MART_PREVIEW = f"""
+SELECT * FROM ({DIM_BREED}) ORDER BY breed_id NULLS FIRST LIMIT 10
+"""

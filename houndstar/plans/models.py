@@ -24,8 +24,9 @@ from houndstar.functions.ranges import (
     threshold_flag,
     unit_range_max,
 )
-from houndstar.functions.text import blank_to_null, split_items, title_case
+from houndstar.functions.text import blank_to_null, title_case
 from houndstar.operators.dedup import latest_per_key
+from houndstar.operators.projection import explode_tags
 from houndstar.operators.scoring import lexicon_score_columns
 
 # Columns of the raw table in the loader's order, with their types.
@@ -249,7 +250,4 @@ def dimension_with_fact(stg: DataFrame) -> DataFrame:
 
 def bridge_model(stg: DataFrame) -> DataFrame:
     """One title-cased temperament trait per row; repeats within a breed kept."""
-    items = split_items("temperament", ",")
-    return (stg.where(F.col("temperament").isNotNull())
-            .select("breed_id", F.explode(items).alias("item"))
-            .select("breed_id", title_case("item").alias("temperament")))
+    return explode_tags(stg, "breed_id", "temperament", ",", transform=title_case)

@@ -165,3 +165,32 @@ def test_gram_join_equals_broadcast_join(spark, sf001, monkeypatch):
     monkeypatch.setattr(scoring, "BROADCAST_TERMS_LIMIT", 0)
     large = {tuple(r) for r in lexicon_table_score(stg, "breed_id", "temperament", lexicon).collect()}
     assert small == large and len(small) == stg.count()
+
+
+def test_projection_helpers(spark):
+    from houndstar.operators.projection import blank_to_null_columns, explode_tags, filter_present, project_rename
+    df = spark.createDataFrame([(1, " a ", "x, ,y"), (2, "", None)], "k bigint, s string, t string")
+    assert project_rename(df, {"s": "name"}, drop=["t"]).columns == ["k", "name"]
+    cleaned = {r.k: r.s for r in blank_to_null_columns(df).collect()}
+    assert cleaned == {1: "a", 2: None}
+    assert filter_present(df, "s").count() == 1
+    assert sorted(tuple(r) for r in explode_tags(df, "k", "t").collect()) == [(1, "x"), (1, "y")]
+
+
+def test_evolve_schema_adds_missing_columns(spark):
+    from houndstar.sources.payloads import evolve_schema
+    a = spark.createDataFrame([(1, "x")], "id bigint, name string")
+    b = spark.createDataFrame([(2, "y")], "id bigint, country_code string")
+    out = evolve_schema([a, b], [("id", "bigint"), ("history", "string")])
+    assert set(out.columns) == {"id", "name", "country_code", "history"}
+    assert out.where("id = 2").first().name is None
+    with pytest.raises(TypeError):
+        evolve_schema([a, spark.createDataFrame([("3",)], "id string")])
+
+
+def test_json_array_source_reads_elements(spark, tmp_path):
+    from houndstar.sources.payloads import json_array_source
+    # A made-up landed file with two records.
+    (tmp_path / "raw_20250101T000000Z.json").write_text('[{"id": 1, "name": "A"}, {"id": 2}]')
+    rows = json_array_source(spark, str(tmp_path), "id bigint, name string").orderBy("id").collect()
+    assert [(r.id, r.name) for r in rows] == [(1, "A"), (2, None)]

@@ -27,6 +27,7 @@ CASES = {
     "origin_country_profile": (dashboard.origin_country_profile, duckdb_sql.ORIGIN_COUNTRY_PROFILE),
     "weight_class_by_group": (dashboard.weight_class_by_group, duckdb_sql.WEIGHT_CLASS_BY_GROUP),
     "lexicon_term_hits": (dashboard.lexicon_term_hits, duckdb_sql.LEXICON_TERM_HITS),
+    "mart_preview": (dashboard.mart_preview, duckdb_sql.MART_PREVIEW),
 }
 
 
