@@ -8,7 +8,7 @@ often than the others).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houndstar.functions.text import blank_to_null, split_items, strip_unicode
@@ -41,7 +41,8 @@ def profile_loads(raw: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("n_ids"),
         F.count_if(F.col("id").isNull()).alias("n_null_id"),
     )
-    newest = raw.select(F.max("_dlt_load_id")).scalar()
+    # One row per load: the window over all loads sees as many rows as there are loads.
+    newest = F.max("load_id").over(Window.partitionBy())
     return per_load.withColumn("is_latest", F.col("load_id") == newest)
 
 
@@ -101,13 +102,15 @@ def same_load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts_within_loads(raw_table(spark, data_dir))
 
 
-def stale(raw: DataFrame, stg: DataFrame, after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
+def stale(stg: DataFrame, after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
     """Breeds last seen more than ``after_seconds`` before the newest load.
 
     A breed's staged row comes from its greatest load id, so its last load is
     the staged row's load id: no second grouping of the raw table is needed.
     """
-    newest = raw.select(F.max("_dlt_load_id")).scalar()
+    # The newest load of the table is the newest staged load: staging keeps each
+    # breed's greatest load id, NULL-id group included.
+    newest = stg.select(F.max("_dlt_load_id")).scalar()
     age = load_time(F.lit(newest)) - load_time(F.col("_dlt_load_id"))
     return stg.where(F.col("breed_id").isNotNull() & (age > after_seconds)).select(
         "breed_id", "breed_name", F.col("_dlt_load_id").alias("last_load_id"),
@@ -116,8 +119,7 @@ def stale(raw: DataFrame, stg: DataFrame, after_seconds: int = STALE_AFTER_SECON
 
 def stale_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breeds not sent for more than 90 days before the newest load."""
-    raw = raw_table(spark, data_dir)
-    return stale(raw, models.staging_model(raw))
+    return stale(stg_breeds(spark, data_dir))
 
 
 def schema_check(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from houndstar.plans import models
 from houndstar.plans.operations import gate_runs, summarize_runs
 from houndstar.plans.star import raw_table
-from houndstar.plans.suite import materialize_models, suite_results
+from houndstar.plans.suite import materialize_from_raw, suite_results
 from houndstar.session import checkpoint_dir
 from houndstar.sources.tables import mart_path, publish_view, scratch_path
 
@@ -102,7 +102,7 @@ def build_check_publish(spark: SparkSession, data_dir: str, warehouse: str | Non
     wh = warehouse or scratch_path(checkpoint_dir(spark), "marts")
     run_id = uuid.uuid4().hex
     target = os.path.join(wh, "_candidates", run_id)
-    candidates = materialize_models(build_models(raw_table(spark, data_dir)), os.path.join(target, "models"))
+    candidates = materialize_from_raw(raw_table(spark, data_dir), os.path.join(target, "models"))
     results, gate = check_and_gate(candidates, run_id, environment, target)
     if gate.publish:
         for name in MARTS:

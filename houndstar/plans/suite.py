@@ -154,9 +154,8 @@ def full_suite() -> dict[str, list[Check]]:
     }
 
 
-def build_models(raw: DataFrame) -> dict[str, DataFrame]:
-    """The five models as lazy DataFrames over one raw table."""
-    stg = models.staging_model(raw)
+def models_from_staging(stg: DataFrame) -> dict[str, DataFrame]:
+    """The five models as DataFrames over one staging relation."""
     return {
         "stg_breeds": stg,
         "family_friendly_scores": models.score_model(stg),
@@ -166,6 +165,22 @@ def build_models(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def frozen_staging(raw: DataFrame) -> DataFrame:
+    """Staging computed once and checkpointed to the shared checkpoint folder.
+
+    Staging holds one row per breed however large the raw history is, so
+    saving it is cheap, and every model and check after it reads the saved
+    rows instead of scanning and shuffling the raw table again.
+    """
+    checkpoint_dir(raw.sparkSession)
+    return models.staging_model(raw).checkpoint(eager=True)
+
+
+def build_models(raw: DataFrame) -> dict[str, DataFrame]:
+    """The five models over one raw table, staging computed once."""
+    return models_from_staging(frozen_staging(raw))
+
+
 def _parents(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"staging": built["stg_breeds"], "dimension": built["dim_breed"]}
 
@@ -250,14 +265,25 @@ def materialize_models(built: dict[str, DataFrame], target: str) -> dict[str, Da
     return out
 
 
-def store_failures(built: dict[str, DataFrame], target: str) -> DataFrame:
+def materialize_from_raw(raw: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write staging once, then the other four models from the written staging."""
+    spark = raw.sparkSession
+    path = os.path.join(target, "stg_breeds")
+    models.staging_model(raw).write.mode("overwrite").parquet(path)
+    stg = spark.read.parquet(path)
+    rest = {k: v for k, v in models_from_staging(stg).items() if k != "stg_breeds"}
+    return {"stg_breeds": stg, **materialize_models(rest, target)}
+
+
+def store_failures(built: dict[str, DataFrame] | DataFrame, target: str) -> DataFrame:
     """Run the suite and write results and offending rows side by side under ``target``.
 
     Models go to ``target/models``, results to ``target/results`` and the
     offending rows of every failing or warning check to ``target/failures``,
     partitioned by model and check. Returns the stored rows as read back.
     """
-    models_ = materialize_models(built, os.path.join(target, "models"))
+    models_ = materialize_models(built, os.path.join(target, "models")) if isinstance(built, dict) else \
+        materialize_from_raw(built, os.path.join(target, "models"))
     spark = next(iter(models_.values())).sparkSession
     suite_results(models_).write.mode("overwrite").parquet(os.path.join(target, "results"))
     results = spark.read.parquet(os.path.join(target, "results"))
@@ -276,6 +302,5 @@ def store_check_failures(spark: SparkSession, data_dir: str, target: str | None
 
     ``target`` defaults to a new folder under the session's checkpoint folder.
     """
-    built = build_models(raw_table(spark, data_dir))
     target = target or scratch_path(checkpoint_dir(spark), "check-failures")
-    return store_failures(built, target)
+    return store_failures(raw_table(spark, data_dir), target)
