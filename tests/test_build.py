@@ -68,3 +68,18 @@ def test_passing_gate_publishes(spark, sf001, scratch_dir, monkeypatch):
     assert rows[0].publish and rows[0].published
     published = spark.read.parquet(os.path.join(wh, "dev", "dim_breed"))
     assert published.count() == star.stg_breeds(spark, sf001).count()
+
+
+def test_join_form_of_dimension_equals_projection(spark, sf001):
+    from houndstar.plans import models
+    stg = star.stg_breeds(spark, sf001)
+    joined = models.dimension_model(stg, models.score_model(stg))
+    projected = models.dimension_from_staging(stg)
+    assert joined.columns == projected.columns
+    assert normalise(joined.collect()) == normalise(projected.collect())
+
+
+def test_build_publishes_views(spark, sf001, scratch_dir):
+    build.build_star_schema(spark, sf001, os.path.join(scratch_dir, "marts"), "dev").collect()
+    assert spark.table("stg_breeds").count() == star.stg_breeds(spark, sf001).count()
+    assert spark.table("family_friendly_scores").columns[-1] == "family_friendly_category"
