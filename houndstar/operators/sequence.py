@@ -30,20 +30,23 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], bloc
                   cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` in the previous row of the same key.
 
-    The first row of a key gets NULL.
+    The first row of a key gets NULL. One window pass per (key, block) gives
+    the previous row inside each block and marks each block's last row; the
+    last rows (one per block) are shifted by one block per key and joined back
+    to the first row of the following block.
     """
     in_block, across = _block_windows(keys, block, order)
-    first = "__first_in_block"
-    local = df.withColumn(first, F.row_number().over(in_block) == 1)
+    first, last = "__first_in_block", "__last_in_block"
+    local = (df.withColumn(first, F.row_number().over(in_block) == 1)
+             .withColumn(last, F.lead(F.lit(1)).over(in_block).isNull()))
     for c in cols:
         local = local.withColumn(prefix + c, F.lag(c).over(in_block))
-    last = (df.groupBy(*keys, block)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(o) for o in order])).alias("__last")))
-    carry = last.select(*keys, block, F.lag("__last").over(across).alias("__carry"))
+    tails = local.where(F.col(last)).select(*keys, block, F.struct(*[F.col(c) for c in cols]).alias("__last"))
+    carry = tails.select(*keys, block, F.lag("__last").over(across).alias("__carry"))
     out = local.join(carry, list(keys) + [block], "left")
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col(first), F.col(f"__carry.{c}")).otherwise(F.col(prefix + c)))
-    return out.drop(first, "__carry")
+    return out.drop(first, last, "__carry")
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: str,
@@ -64,14 +67,12 @@ def with_last_marked(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
                      value: Column, name: str) -> DataFrame:
     """Add ``name``: the latest non-NULL ``value`` at or before each row of its key."""
     in_block, across = _block_windows(keys, block, order)
-    tmp = "__mark"
-    marked = df.withColumn(tmp, value)
-    local = marked.withColumn(
-        name, F.last(tmp, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    per_block = (marked.where(F.col(tmp).isNotNull()).groupBy(*keys, block)
-                 .agg(F.max_by(F.col(tmp), F.struct(*[F.col(o) for o in order])).alias("__block_last")))
-    blocks = marked.select(*keys, block).distinct().join(per_block, list(keys) + [block], "left")
-    carry = blocks.select(*keys, block, F.last("__block_last", ignorenulls=True).over(
+    tmp, last = "__mark", "__last_in_block"
+    local = (df.withColumn(tmp, value)
+             .withColumn(name, F.last(tmp, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn(last, F.lead(F.lit(1)).over(in_block).isNull()))
+    tails = local.where(F.col(last)).select(*keys, block, F.col(name).alias("__block_last"))
+    carry = tails.select(*keys, block, F.last("__block_last", ignorenulls=True).over(
         across.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
     out = local.join(carry, list(keys) + [block], "left")
-    return out.withColumn(name, F.coalesce(F.col(name), F.col("__carry"))).drop(tmp, "__carry")
+    return out.withColumn(name, F.coalesce(F.col(name), F.col("__carry"))).drop(tmp, last, "__carry")

@@ -16,6 +16,7 @@ from houndstar.operators.sequence import with_last_marked, with_previous
 from houndstar.operators.scoring import lexicon_table_score
 from houndstar.plans import models
 from houndstar.plans.star import raw_table, stg_breeds
+from houndstar.session import freeze
 from houndstar.sources.tables import read_table
 
 AS_OF_PARAMETER = "1760000000"
@@ -87,11 +88,11 @@ def _distinct_keyed_rows(raw: DataFrame) -> DataFrame:
 
 def conflicts_within_loads(raw: DataFrame) -> DataFrame:
     """Breeds sent more than once in one load, with their distinct contents."""
-    rows = _distinct_keyed_rows(raw)
     content = exact_digest([F.col(c) for c in models.CONTENT_COLUMNS])
+    rows = _distinct_keyed_rows(raw.select("id", "_dlt_load_id", "_dlt_id", content.alias("__content")))
     g = rows.groupBy(F.col("id").alias("breed_id"), F.col("_dlt_load_id").alias("load_id")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(content).alias("n_variants"),
+        F.count_distinct("__content").alias("n_variants"),
         F.max("_dlt_id").alias("winner_row_id"),
     )
     return g.where(F.col("n_rows") >= 2)
@@ -210,15 +211,15 @@ def version_history(raw: DataFrame) -> DataFrame:
     load, found by a second blocked scan over interval starts only.
     """
     keys, order = ["id"], ["_dlt_load_id", "_dlt_id"]
-    rows = _distinct_keyed_rows(raw).select("id", "_dlt_load_id", "_dlt_id",
-                                            exact_digest(_cleaned_content(raw)).alias("__content"))
+    rows = freeze(_distinct_keyed_rows(raw.select("id", "_dlt_load_id", "_dlt_id",
+                                                  exact_digest(_cleaned_content(raw)).alias("__content"))))
     prev = with_previous(rows, keys, order, "_dlt_load_id", ["__content"])
     starts_here = F.col("prev___content").isNull() | (F.col("prev___content") != F.col("__content"))
     marked = with_last_marked(prev, keys, order, "_dlt_load_id",
                               F.when(starts_here, F.struct("_dlt_load_id", "_dlt_id")), "__interval")
-    intervals = marked.groupBy("id", F.col("__interval._dlt_id").alias("from_row_id")).agg(
+    intervals = freeze(marked.groupBy("id", F.col("__interval._dlt_id").alias("from_row_id")).agg(
         F.first(F.col("__interval._dlt_load_id")).alias("valid_from_load"),
-        F.count(F.lit(1)).alias("n_versions"))
+        F.count(F.lit(1)).alias("n_versions")))
     starts = intervals.select("id", "from_row_id", "valid_from_load")
     nexts = with_previous(starts.withColumnRenamed("from_row_id", "__start"), keys, ["valid_from_load", "__start"],
                           "valid_from_load", ["__start"])
@@ -236,11 +237,11 @@ def breed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_changes(raw: DataFrame) -> DataFrame:
     """Rows at which a breed's family-friendly category differs from its previous row's."""
-    temperament = blank_to_null("temperament")
-    positive, negative = models.score_columns(temperament)
-    score = positive + negative
-    rows = _distinct_keyed_rows(raw).select(
-        "id", "_dlt_load_id", "_dlt_id", score.alias("score"), models.category_of(score).alias("category"))
+    keyed = _distinct_keyed_rows(raw.select("id", "_dlt_load_id", "_dlt_id", "temperament"))
+    scored = models.with_scores(keyed.withColumn("temperament", blank_to_null("temperament")))
+    summed = scored.select("id", "_dlt_load_id", "_dlt_id",
+                           (F.col(models.POSITIVE) + F.col(models.NEGATIVE)).alias("score"))
+    rows = freeze(summed.withColumn("category", models.category_of(F.col("score"))))
     prev = with_previous(rows, ["id"], ["_dlt_load_id", "_dlt_id"], "_dlt_load_id", ["category", "score"])
     changed = F.col("prev_category").isNotNull() & (F.col("prev_category") != F.col("category"))
     return prev.where(changed).select(

@@ -58,7 +58,7 @@ def weight_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_with_flag(stg: DataFrame) -> DataFrame:
     """Bridge rows of breeds with an id, each with its breed's family-friendly flag."""
-    keyed = stg.where(F.col("breed_id").isNotNull() & F.col("temperament").isNotNull())
+    keyed = models.with_scores(stg.where(F.col("breed_id").isNotNull() & F.col("temperament").isNotNull()))
     flag = models.family_friendly_flag()
     return keyed.select("breed_id", flag, F.explode(split_items("temperament")).alias("item")).select(
         "breed_id", "is_family_friendly", title_case("item").alias("temperament"))
@@ -89,7 +89,7 @@ def breeds_with_trait_value(stg: DataFrame, trait: str) -> DataFrame:
     """
     keyed = stg.where(F.col("breed_id").isNotNull())
     has = F.exists(split_items("temperament"), lambda x: title_case(x) == F.lit(trait))
-    return keyed.where(F.coalesce(has, F.lit(False))).select(*models.dimension_exprs()).select(
+    return models.with_scores(keyed.where(F.coalesce(has, F.lit(False)))).select(*models.dimension_exprs()).select(
         "breed_id", "breed_name", "family_friendly_category", "weight_class")
 
 
@@ -123,7 +123,7 @@ def trait_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breed_lookup_text(stg: DataFrame, search: str) -> DataFrame:
     """Dimension rows whose lower-cased name contains the lower-cased search text."""
-    dim = stg.select(*models.dimension_exprs())
+    dim = models.dimension_from_staging(stg)
     hit = F.lower(F.col("breed_name")).contains(F.lower(F.lit(search)))
     return dim.where(hit).select("breed_id", "breed_name", "breed_group", "weight_class", "family_friendly_category")
 

@@ -188,31 +188,45 @@ def dimension_model(stg: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+POSITIVE, NEGATIVE = "__positive_score", "__negative_score"
+
+
+def with_scores(stg: DataFrame, temperament: str = "temperament") -> DataFrame:
+    """Add the two lexicon sums as columns, computed once per row.
+
+    Score, flag and category are then cheap expressions over these columns,
+    so the 41 substring tests are not repeated inside every derived column.
+    """
+    positive, negative = score_columns(temperament)
+    return stg.withColumns({POSITIVE: positive, NEGATIVE: negative})
+
+
+def _total():
+    return F.col(POSITIVE) + F.col(NEGATIVE)
+
+
 def dimension_exprs() -> list:
-    """The breed dimension's columns as expressions over one staging row.
+    """The breed dimension's columns as expressions over staging with scores added.
 
     Scores are a row-wise function of staging, so the dimension needs no join:
     the NULL-id row keeps NULL scores, exactly as the left join would give.
     """
-    positive, negative = score_columns("temperament")
-    total = positive + negative
     has_id = F.col("breed_id").isNotNull()
     return [
         F.col("breed_id"), F.col("breed_name"), F.col("breed_group"), F.col("bred_for"), F.col("origin"),
         F.col("country_code"), F.col("description"), F.col("history"),
-        F.when(has_id, total).alias("family_friendly_score"),
-        F.when(has_id, threshold_flag(total, FAMILY_FRIENDLY_AT)).alias("is_family_friendly"),
-        F.when(has_id, category_of(total)).alias("family_friendly_category"),
+        F.when(has_id, _total()).alias("family_friendly_score"),
+        F.when(has_id, threshold_flag(_total(), FAMILY_FRIENDLY_AT)).alias("is_family_friendly"),
+        F.when(has_id, category_of(_total())).alias("family_friendly_category"),
         weight_class(midpoint("weight_kg_min", "weight_kg_max")).alias("weight_class"),
         F.col("reference_image_id"),
     ]
 
 
 def family_friendly_flag():
-    """The dimension's is_family_friendly as an expression over one staging row."""
-    positive, negative = score_columns("temperament")
+    """The dimension's is_family_friendly over staging with scores added."""
     return F.when(F.col("breed_id").isNotNull(),
-                  threshold_flag(positive + negative, FAMILY_FRIENDLY_AT)).alias("is_family_friendly")
+                  threshold_flag(_total(), FAMILY_FRIENDLY_AT)).alias("is_family_friendly")
 
 
 def fact_exprs(with_key: bool = True) -> list:
@@ -230,7 +244,7 @@ def fact_exprs(with_key: bool = True) -> list:
 
 def dimension_from_staging(stg: DataFrame) -> DataFrame:
     """The breed dimension computed in one pass over staging, without a join."""
-    return stg.select(*dimension_exprs())
+    return with_scores(stg).select(*dimension_exprs())
 
 
 def fact_model(stg: DataFrame) -> DataFrame:
@@ -245,7 +259,8 @@ def dimension_with_fact(stg: DataFrame) -> DataFrame:
     projections of them, so the join of the two marts is a single select over
     staging: no join, no second deduplication, no extra shuffle.
     """
-    return stg.where(F.col("breed_id").isNotNull()).select(*dimension_exprs(), *fact_exprs(with_key=False))
+    keyed = with_scores(stg.where(F.col("breed_id").isNotNull()))
+    return keyed.select(*dimension_exprs(), *fact_exprs(with_key=False))
 
 
 def bridge_model(stg: DataFrame) -> DataFrame:

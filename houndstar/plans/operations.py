@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from houndstar.operators.dedup import latest_per_key
 from houndstar.operators.sequence import with_last_marked, with_previous
-from houndstar.session import ship_package
+from houndstar.session import freeze, ship_package
 from houndstar.sources.tables import read_table
 
 # Largest policy table that is broadcast to the tasks matching run records.
@@ -215,7 +215,7 @@ def rate_limited(matches: DataFrame) -> DataFrame:
     task unless it never paused for a full rate-limit interval.
     """
     ship_package(matches.sparkSession)
-    keyed = matches.withColumn("__day", F.to_date("logged_at"))
+    keyed = freeze(matches.withColumn("__day", F.to_date("logged_at")))
     prev = with_previous(keyed, ["policy_name"], ["logged_at", "insert_id"], "__day", ["logged_at"])
     gap = F.col("logged_at").cast("double") - F.col("prev_logged_at").cast("double")
     anchor = F.col("prev_logged_at").isNull() | (gap >= F.col("rate_limit_s").cast("double"))

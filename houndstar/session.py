@@ -69,3 +69,14 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="houndstar")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("houndstar.shipped", "true")
+
+
+def freeze(df):
+    """Save ``df`` to the shared checkpoint folder and continue from the saved rows.
+
+    Used where a plan branches over the same input (an ordered scan reads its
+    rows once for the rows themselves and once for the per-block summary):
+    without it, each branch would recompute the input from the source tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
