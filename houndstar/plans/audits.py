@@ -120,7 +120,7 @@ def stale(stg: DataFrame, after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame
 
 def stale_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breeds not sent for more than 90 days before the newest load."""
-    return stale(stg_breeds(spark, data_dir))
+    return stale(freeze(stg_breeds(spark, data_dir)))
 
 
 def schema_check(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
@@ -342,7 +342,7 @@ def approx_weight_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trait_lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged temperaments scored against the trait_weights table."""
-    stg = stg_breeds(spark, data_dir)
+    stg = freeze(stg_breeds(spark, data_dir))
     weights = read_table(spark, data_dir, "trait_weights")
     return lexicon_table_score(stg, "breed_id", "temperament", weights).select(
         "breed_id", "positive_score", "negative_score", "score")

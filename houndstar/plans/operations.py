@@ -105,7 +105,8 @@ def flakiness(results: DataFrame) -> DataFrame:
     The previous result of each row comes from a day-blocked scan, so a check
     with a very long history is spread over many tasks.
     """
-    rows = unique_results(results).withColumn("__day", F.to_date("generated_at"))
+    rows = freeze(unique_results(results).select("target", "unique_id", "generated_at", "invocation_id", "status")
+                  .withColumn("__day", F.to_date("generated_at")))
     prev = with_previous(rows, ["target", "unique_id"], ["generated_at", "invocation_id"], "__day", ["status"])
     status = F.col("status")
     return prev.groupBy("target", "unique_id").agg(
