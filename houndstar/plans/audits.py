@@ -30,6 +30,16 @@ def exact_digest(cols: list[Column]) -> Column:
     return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
+def load_block() -> Column:
+    """Block of a raw row for ordered scans per breed: its load and the first character of its row id.
+
+    Monotone in (load id, row id), so rows of one breed in one load are split
+    into up to one block per leading character, while the per-breed summary
+    keeps one narrow row per block.
+    """
+    return F.struct(F.col("_dlt_load_id").alias("load"), F.substring("_dlt_id", 1, 1).alias("lead"))
+
+
 def load_time(load_id: Column) -> Column:
     """Epoch seconds of a load: the integer before the '.' in its id."""
     return F.substring_index(load_id, ".", 1).try_cast("bigint")
@@ -212,10 +222,11 @@ def version_history(raw: DataFrame) -> DataFrame:
     """
     keys, order = ["id"], ["_dlt_load_id", "_dlt_id"]
     rows = freeze(_distinct_keyed_rows(raw.select("id", "_dlt_load_id", "_dlt_id",
-                                                  exact_digest(_cleaned_content(raw)).alias("__content"))))
-    prev = with_previous(rows, keys, order, "_dlt_load_id", ["__content"])
+                                                  exact_digest(_cleaned_content(raw)).alias("__content")))
+                  .withColumn("__block", load_block()))
+    prev = with_previous(rows, keys, order, "__block", ["__content"])
     starts_here = F.col("prev___content").isNull() | (F.col("prev___content") != F.col("__content"))
-    marked = with_last_marked(prev, keys, order, "_dlt_load_id",
+    marked = with_last_marked(prev, keys, order, "__block",
                               F.when(starts_here, F.struct("_dlt_load_id", "_dlt_id")), "__interval")
     intervals = freeze(marked.groupBy("id", F.col("__interval._dlt_id").alias("from_row_id")).agg(
         F.first(F.col("__interval._dlt_load_id")).alias("valid_from_load"),
@@ -241,8 +252,9 @@ def category_changes(raw: DataFrame) -> DataFrame:
     scored = models.with_scores(keyed.withColumn("temperament", blank_to_null("temperament")))
     summed = scored.select("id", "_dlt_load_id", "_dlt_id",
                            (F.col(models.POSITIVE) + F.col(models.NEGATIVE)).alias("score"))
-    rows = freeze(summed.withColumn("category", models.category_of(F.col("score"))))
-    prev = with_previous(rows, ["id"], ["_dlt_load_id", "_dlt_id"], "_dlt_load_id", ["category", "score"])
+    rows = freeze(summed.withColumn("category", models.category_of(F.col("score")))
+                  .withColumn("__block", load_block()))
+    prev = with_previous(rows, ["id"], ["_dlt_load_id", "_dlt_id"], "__block", ["category", "score"])
     changed = F.col("prev_category").isNotNull() & (F.col("prev_category") != F.col("category"))
     return prev.where(changed).select(
         F.col("id").alias("breed_id"), F.col("_dlt_load_id").alias("load_id"), F.col("_dlt_id").alias("row_id"),
