@@ -1,4 +1,4 @@
-"""The check suite: contract-level checks against DuckDB and each check kind on small rows."""
+"""The check suite: per-model checks against DuckDB and each check kind on small rows."""
 
 import os
 
@@ -39,6 +39,7 @@ def test_run_quality_checks_covers_every_check(spark, sf001):
 
 
 def _rows(spark):
+    # Made-up rows that pass and fail each kind of check.
     return spark.createDataFrame(
         [(1, "a", 5, 3), (2, "b", 1, 2), (2, None, None, 0), (None, "a", 7, 7), (3, "", 9, 1)],
         "k bigint, s string, x bigint, y bigint")

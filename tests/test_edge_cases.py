@@ -11,6 +11,7 @@ from houndstar.operators.dedup import latest_per_key
 from houndstar.operators.scoring import lexicon_table_score
 from houndstar.plans import models
 
+# Made-up measurement, temperament and lineage values for the tests below.
 WEIGHTS = [
     ("3 - 6", 3, 6, 4.5, "Small (<10kg)"), (" 7 ", 7, 7, 7.0, "Small (<10kg)"),
     ("9 - 11", 9, 11, 10.0, "Medium (10-25kg)"), ("20 - 30", 20, 30, 25.0, "Large (25-45kg)"),
