@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houndstar.operators.dedup import latest_per_key
+from houndstar.operators.ratelimit import rate_limit_chain
 from houndstar.operators.sequence import with_last_marked, with_previous
 from houndstar.session import freeze, ship_package
 from houndstar.sources.tables import read_table
 
 # Largest policy table that is broadcast to the tasks matching run records.
 POLICY_BROADCAST_LIMIT = 10_000
+# Bursts of matches up to this size are rate-limited in one vectorised group
+# function; larger bursts by joins only (see houndstar.operators.ratelimit).
+BURST_LIMIT = 100_000
 # Relative rank error allowed for approximate percentiles (1 / accuracy).
 PERCENTILE_ACCURACY = 10_000
 
@@ -222,9 +226,18 @@ def rate_limited(matches: DataFrame) -> DataFrame:
     anchor = F.col("prev_logged_at").isNull() | (gap >= F.col("rate_limit_s").cast("double"))
     bursts = with_last_marked(prev, ["policy_name"], ["logged_at", "insert_id"], "__day",
                               F.when(anchor, F.struct("logged_at", "insert_id")), "__burst")
-    return (bursts.select("policy_name", "insert_id", "logged_at", "rate_limit_s", "__burst")
-            .groupBy("policy_name", "__burst").applyInPandas(
-                lambda pdf: _rate_limit_burst(pdf), NOTIFICATION_SCHEMA))
+    bursts = freeze(bursts.select("policy_name", "insert_id", "logged_at", "rate_limit_s", "__burst"))
+    keys = ["policy_name", "__burst"]
+    # At most (matches / BURST_LIMIT) bursts are large, so their keys are broadcast.
+    large_keys = freeze(bursts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+                        .where(F.col("__size") > BURST_LIMIT).select(*keys))
+    by_group = bursts.join(F.broadcast(large_keys), keys, "left_anti").groupBy(*keys).applyInPandas(
+        lambda pdf: _rate_limit_burst(pdf), NOTIFICATION_SCHEMA)
+    if large_keys.count() == 0:
+        return by_group
+    large = bursts.join(F.broadcast(large_keys), keys, "left_semi").drop("__burst")
+    by_joins = rate_limit_chain(large, "policy_name", "logged_at", "insert_id", "rate_limit_s")
+    return by_group.unionByName(by_joins.select("policy_name", "insert_id", "logged_at", "suppressed"))
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
