@@ -83,3 +83,11 @@ def test_build_publishes_views(spark, sf001, scratch_dir):
     build.build_star_schema(spark, sf001, os.path.join(scratch_dir, "marts"), "dev").collect()
     assert spark.table("stg_breeds").count() == star.stg_breeds(spark, sf001).count()
     assert spark.table("family_friendly_scores").columns[-1] == "family_friendly_category"
+
+
+def test_job_entry_point(spark, sf001, scratch_dir):
+    from houndstar import jobs
+    wh = os.path.join(scratch_dir, "wh")
+    assert jobs.main(["ingest", "--data", sf001, "--warehouse", wh]) == 0
+    assert jobs.main(["build", "--data", sf001, "--warehouse", wh]) == 1  # the sample fails declared checks
+    assert not os.path.exists(os.path.join(wh, "dev", "dim_breed"))
