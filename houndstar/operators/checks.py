@@ -184,15 +184,18 @@ def _cross_table_failures(df: DataFrame, check: Check, others: dict[str, DataFra
     raise ValueError(check.kind)
 
 
-def check_failures(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """(check, failures) for every declared check of one table, lazily."""
+def failure_parts(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFrame] | None = None
+                  ) -> list[DataFrame]:
+    """Partial (check, failures) rows of one table's checks, to be summed per check.
+
+    Checks without failures may have no row here; :func:`check_failures`
+    adds a zero for every declared check.
+    """
     parents = parents or {}
     row = [ch for ch in checks if ch.kind in ROW_KINDS]
     grouped = [ch for ch in checks if ch.kind in GROUP_KINDS]
     rest = [ch for ch in checks if ch.kind not in ROW_KINDS | GROUP_KINDS]
-    spark = df.sparkSession
-    zeros = spark.createDataFrame([(ch.name, 0) for ch in checks], "check string, failures bigint")
-    parts = [zeros]
+    parts = []
     if row:
         one = df.agg(*[_row_level_failures(df, ch).alias(f"c{i}") for i, ch in enumerate(row)])
         pairs = F.array(*[F.struct(F.lit(ch.name).alias("check"), F.col(f"c{i}").alias("failures"))
@@ -206,10 +209,21 @@ def check_failures(df: DataFrame, checks: Sequence[Check], parents: dict[str, Da
             parts.append(_relationship_failures(df, ch, parents))
         else:
             parts.append(_cross_table_failures(df, ch, parents))
+    return parts
+
+
+def sum_parts(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Union partial failure rows and sum them per key."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("check").agg(F.sum("failures").cast("bigint").alias("failures"))
+    return out.groupBy(*keys).agg(F.sum("failures").cast("bigint").alias("failures"))
+
+
+def check_failures(df: DataFrame, checks: Sequence[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """(check, failures) for every declared check of one table, lazily."""
+    zeros = df.sparkSession.createDataFrame([(ch.name, 0) for ch in checks], "check string, failures bigint")
+    return sum_parts([zeros] + failure_parts(df, checks, parents), ["check"])
 
 
 def with_status(failures: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -229,8 +229,8 @@ def rate_limited(matches: DataFrame) -> DataFrame:
     bursts = freeze(bursts.select("policy_name", "insert_id", "logged_at", "rate_limit_s", "__burst"))
     keys = ["policy_name", "__burst"]
     # At most (matches / BURST_LIMIT) bursts are large, so their keys are broadcast.
-    large_keys = freeze(bursts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-                        .where(F.col("__size") > BURST_LIMIT).select(*keys))
+    large_keys = (bursts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+                  .where(F.col("__size") > BURST_LIMIT).select(*keys))
     by_group = bursts.join(F.broadcast(large_keys), keys, "left_anti").groupBy(*keys).applyInPandas(
         lambda pdf: _rate_limit_burst(pdf), NOTIFICATION_SCHEMA)
     if large_keys.count() == 0:

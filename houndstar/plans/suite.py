@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houndstar.operators.checks import Check, check_failures, failing_rows, with_status
+from houndstar.operators.checks import Check, check_failures, failing_rows, failure_parts, sum_parts, with_status
 from houndstar.plans import models
 from houndstar.plans.star import raw_table
 from houndstar.session import checkpoint_dir
@@ -186,14 +186,26 @@ def _parents(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def suite_results(built: dict[str, DataFrame]) -> DataFrame:
-    """(model, check, failures, severity, status) of all 77 checks over built models."""
+    """(model, check, failures, severity, status) of all 77 checks over built models.
+
+    Every model's partial counts meet in one union and one grouped sum, and
+    severities come from a small table of the declarations.
+    """
     parents = _parents(built)
-    out = None
-    for model, checks in full_suite().items():
-        res = with_status(check_failures(built[model], checks, parents), checks).select(
-            F.lit(model).alias("model"), "check", "failures", "severity", "status")
-        out = res if out is None else out.unionByName(res)
-    return out
+    suite = full_suite()
+    spark = next(iter(built.values())).sparkSession
+    declared = spark.createDataFrame(
+        [(m, ch.name, ch.severity, 0) for m, checks in suite.items() for ch in checks],
+        "model string, check string, severity string, failures bigint")
+    parts = [declared.select("model", "check", "failures")]
+    for model, checks in suite.items():
+        parts += [p.select(F.lit(model).alias("model"), "check", "failures")
+                  for p in failure_parts(built[model], checks, parents)]
+    totals = sum_parts(parts, ["model", "check"])
+    status = (F.when(F.col("failures") == 0, F.lit("pass"))
+              .when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail")))
+    return totals.join(F.broadcast(declared.drop("failures")), ["model", "check"]).select(
+        "model", "check", "failures", "severity", status.alias("status"))
 
 
 def _model_checks(df: DataFrame, checks, parents=None) -> DataFrame:
