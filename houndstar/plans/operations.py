@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from houndstar.functions.time import utc_date, utc_month
 from houndstar.operators.dedup import latest_per_key
 from houndstar.operators.ratelimit import rate_limit_chain
 from houndstar.operators.sequence import with_last_marked, with_previous
@@ -248,7 +249,7 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_health(records: DataFrame, component: str = "breed-ingest") -> DataFrame:
     """Per UTC month: ingest runs, runs that ended in error and the error rate."""
     runs = records.where(F.col("component") == component).dropDuplicates(["insert_id"])
-    g = runs.groupBy(F.trunc(F.to_date("logged_at"), "month").alias("month")).agg(
+    g = runs.groupBy(utc_month("logged_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n_runs"), F.count_if(F.col("severity") == "ERROR").alias("n_errors"))
     return g.withColumn("error_rate", F.col("n_errors") / F.col("n_runs"))
 
@@ -261,7 +262,7 @@ def ingest_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_counts(records: DataFrame) -> DataFrame:
     """Records per UTC day, component and severity, repeats removed."""
     return (records.dropDuplicates(["insert_id"])
-            .groupBy(F.to_date("logged_at").alias("day"), "component", "severity")
+            .groupBy(utc_date("logged_at").alias("day"), "component", "severity")
             .agg(F.count(F.lit(1)).alias("n_records")))
 
 

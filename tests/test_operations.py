@@ -105,3 +105,17 @@ def test_join_only_rate_limit_on_made_up_events(spark):
     want = sorted((r.policy_name, r.insert_id, r.suppressed) for r in operations.rate_limited(ev).collect())
     assert got == want
     assert ("p", "i00", 3) in got and ("p", "i04", 3) in got and ("z", "z1", 0) in got
+
+
+@pytest.mark.parametrize("name", ["ingest_health_by_month", "run_log_daily_counts"])
+def test_utc_dates_ignore_session_time_zone(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    fn, sql = CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        rows = fn(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    from tests.compare import duckdb_rows, normalise
+    assert normalise(rows) == normalise(duckdb_rows(data_dir, sql)[1])
