@@ -88,6 +88,22 @@ def gate_runs(summary: DataFrame) -> DataFrame:
     return summary.select("invocation_id", "target", publish.alias("publish"), reason.alias("reason"))
 
 
+class PublicationBlocked(RuntimeError):
+    """A check run's results do not allow its marts to be published."""
+
+
+def require_publish(gate: DataFrame, invocation_id: str) -> None:
+    """Stop the calling job when the given check run may not publish (or is unknown).
+
+    Reads the one gate row of that run; call it before replacing any mart.
+    """
+    row = gate.where(F.col("invocation_id") == invocation_id).select("publish", "reason").first()
+    if row is None:
+        raise PublicationBlocked(f"check run {invocation_id} has no results")
+    if not row.publish:
+        raise PublicationBlocked(f"check run {invocation_id} blocks publication: {row.reason}")
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish decision per check run."""
     return gate_runs(summarize_runs(check_results(spark, data_dir)))

@@ -119,3 +119,15 @@ def test_utc_dates_ignore_session_time_zone(spark, data_root, name):
         spark.conf.set("spark.sql.session.timeZone", old)
     from tests.compare import duckdb_rows, normalise
     assert normalise(rows) == normalise(duckdb_rows(data_dir, sql)[1])
+
+
+def test_require_publish_stops_blocked_runs(spark, sf001):
+    gate = operations.quality_gate(spark, sf001)
+    rows = gate.collect()
+    ok = next(r.invocation_id for r in rows if r.publish)
+    bad = next(r.invocation_id for r in rows if not r.publish)
+    operations.require_publish(gate, ok)
+    with pytest.raises(operations.PublicationBlocked):
+        operations.require_publish(gate, bad)
+    with pytest.raises(operations.PublicationBlocked):
+        operations.require_publish(gate, "no-such-run")
