@@ -71,3 +71,41 @@ def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame
         cond = c if cond is None else cond & c
     kept = current.join(u, cond, "left_anti")
     return kept.unionByName(updates.select(*current.columns))
+
+
+class AppendLog:
+    """Rows appended once per micro-batch, in one folder per batch, with a commit log.
+
+    A retried batch overwrites its own folder; readers see only committed
+    batches, so no batch is counted twice and none is lost.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.commits = VersionedTable(spark, os.path.join(path, "_batches"), "version bigint")
+
+    def committed(self, before: int | None = None) -> list[int]:
+        log = self.commits._commit_log()
+        if log is None:
+            return []
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        # One row per committed micro-batch.
+        return sorted({r[0] for r in log.distinct().collect()})
+
+    def already_committed(self, batch_id: int) -> bool:
+        return batch_id in self.committed()
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        batches = self.committed(before)
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [os.path.join(self.path, f"batch={b}") for b in batches]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        self.spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("append").parquet(
+            self.commits.commits)

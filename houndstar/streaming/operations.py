@@ -7,10 +7,10 @@ versioned table, one committed version per micro-batch.
 
 Alerts: each micro-batch matches new run-log records against the policies
 (a fixed lookup), drops records already matched (by insert id, also across
-batches), and stores the matches. Notifications of the policies that got new
-matches are then recomputed from their stored matches with the same burst
-algorithm as the batch query, so out-of-order records are handled exactly.
-Matches are alert-worthy records only, a small share of the run log.
+batches), and appends the new matches to a log. Notifications are recomputed
+with the batch query's burst algorithm, but only from the latest burst anchor
+before the batch's earliest new match, so out-of-order records are handled
+exactly and in-order records cost only the open burst.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from houndstar.plans.operations import match_alerts, rate_limited
 from houndstar.session import checkpoint_dir
 from houndstar.sources.tables import read_table, scratch_path
-from houndstar.sources.versioned import VersionedTable, upsert
+from houndstar.operators.sequence import with_previous
+from houndstar.session import freeze
+from houndstar.sources.versioned import AppendLog, VersionedTable, upsert
 from houndstar.streaming.common import run_available, table_stream
 
 SUMMARY_SCHEMA = (
@@ -32,6 +34,7 @@ SUMMARY_SCHEMA = (
 )
 MATCH_SCHEMA = "insert_id string, policy_name string, logged_at timestamp, rate_limit_s bigint"
 NOTIFICATION_SCHEMA = "policy_name string, insert_id string, logged_at timestamp, suppressed bigint"
+ANCHOR_SCHEMA = "policy_name string, logged_at timestamp, insert_id string"
 
 
 def _writer(df: DataFrame, mode: str, each_batch, checkpoint: str, available_now: bool):
@@ -77,28 +80,66 @@ def streaming_check_summaries(spark: SparkSession, data_dir: str, root: str | No
 
 
 class AlertStore:
+    """State of the alert stream: the match log, the notifications and the burst anchors."""
+
     def __init__(self, spark: SparkSession, root: str):
-        self.matches = VersionedTable(spark, os.path.join(root, "matches"), MATCH_SCHEMA)
+        self.matches = AppendLog(spark, os.path.join(root, "matches"), MATCH_SCHEMA)
         self.notifications = VersionedTable(spark, os.path.join(root, "notifications"), NOTIFICATION_SCHEMA)
+        self.anchors = VersionedTable(spark, os.path.join(root, "anchors"), ANCHOR_SCHEMA)
+
+
+def _order() -> F.Column:
+    return F.struct("logged_at", "insert_id")
+
+
+def _anchors(matches: DataFrame) -> DataFrame:
+    """Matches that notify whatever came before: first of their policy, or after a full-limit pause."""
+    keyed = matches.withColumn("__day", F.to_date("logged_at"))
+    prev = with_previous(keyed, ["policy_name"], ["logged_at", "insert_id"], "__day", ["logged_at"])
+    gap = F.col("logged_at").cast("double") - F.col("prev_logged_at").cast("double")
+    anchor = F.col("prev_logged_at").isNull() | (gap >= F.col("rate_limit_s").cast("double"))
+    return prev.where(anchor).select("policy_name", "logged_at", "insert_id")
 
 
 def alert_stream(records: DataFrame, policies: DataFrame, store: AlertStore, checkpoint: str,
                  available_now: bool = True):
-    """Match arriving run-log records and keep rate-limited notifications current."""
+    """Match arriving run-log records and keep rate-limited notifications current.
+
+    Each micro-batch appends its new matches to the match log and recomputes
+    notifications only from the latest known burst anchor at or before its
+    earliest new match: everything before that anchor is final. Late records
+    move the restart point back; in-order records touch only the open burst.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if store.matches.already_committed(batch_id):
             return
-        known = store.matches.current(before=batch_id)
-        new = match_alerts(batch, policies).join(known.select("insert_id", "policy_name"),
-                                                 ["insert_id", "policy_name"], "left_anti")
-        all_matches = known.unionByName(new.select(*known.columns)).checkpoint(eager=True)
-        touched = new.select("policy_name").distinct()
-        redo = rate_limited(all_matches.join(touched, "policy_name", "left_semi"))
+        known = store.matches.rows(before=batch_id)
+        new = freeze(match_alerts(batch, policies).join(known.select("insert_id", "policy_name"),
+                                                        ["insert_id", "policy_name"], "left_anti")
+                     .select(*known.columns))
+        if new.limit(1).count() == 0:
+            store.matches.append(new, batch_id)
+            return
+        earliest = new.groupBy("policy_name").agg(F.min(_order()).alias("__earliest"))
+        anchors = store.anchors.current(before=batch_id)
+        # The latest known anchor at or before the earliest new match; NULL (start over) when none.
+        before = F.col("logged_at").isNotNull() & (_order() <= F.col("__earliest"))
+        restart = (earliest.join(anchors, "policy_name", "left")
+                   .groupBy("policy_name").agg(F.max(F.when(before, _order())).alias("__restart")))
+        restart = freeze(restart.withColumn("__touched", F.lit(True)))
+        after = (F.col("__restart").isNull()) | (_order() >= F.col("__restart"))
+        affected = freeze(known.unionByName(new).join(restart, "policy_name").where(after)
+                          .drop("__restart", "__touched"))
+        redo = rate_limited(affected)
+        # Rows of untouched policies, and rows before the restart anchor, stay as they are.
+        final = F.col("__touched").isNull() | (F.col("__restart").isNotNull() & (_order() < F.col("__restart")))
         notes = store.notifications.current(before=batch_id)
-        kept = notes.join(touched, "policy_name", "left_anti")
-        # Notifications first, matches last: a batch that stops in between is redone whole.
-        store.notifications.commit(kept.unionByName(redo.select(*notes.columns)), batch_id)
-        store.matches.commit(all_matches, batch_id)
+        keep_notes = notes.join(restart, "policy_name", "left").where(final).drop("__restart", "__touched")
+        keep_anchors = anchors.join(restart, "policy_name", "left").where(final).drop("__restart", "__touched")
+        # Notifications and anchors first, the match log last: a batch that stops in between is redone whole.
+        store.notifications.commit(keep_notes.unionByName(redo.select(*notes.columns)), batch_id)
+        store.anchors.commit(keep_anchors.unionByName(_anchors(affected)), batch_id)
+        store.matches.append(new, batch_id)
 
     return _writer(records, "append", each_batch, checkpoint, available_now)
 

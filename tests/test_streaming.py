@@ -28,12 +28,14 @@ def _land(table: pd.DataFrame, folder: str, first: int, last: int, schema) -> No
         os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
 
 
-def _run_in_two_halves(spark, data_dir, name, scratch_dir, start, order=None):
+def _run_in_two_halves(spark, data_dir, name, scratch_dir, start, order=None, shuffle_seed=None):
     """Land the first half, run to completion, land the rest, restart from the checkpoint."""
     path = os.path.join(data_dir, f"{name}.parquet")
     table = pd.read_parquet(path)
     if order:
         table = table.sort_values(order, kind="mergesort")
+    if shuffle_seed is not None:
+        table = table.sample(frac=1.0, random_state=shuffle_seed)
     arrow_schema = pq.read_schema(path)
     landing = os.path.join(scratch_dir, "landing")
     schema = spark.read.parquet(path).schema
@@ -111,3 +113,14 @@ def test_streaming_ingest_equals_daily_ingest(spark, data_root, scale, scratch_d
 def test_registered_streaming_queries_run(spark, sf001, scratch_dir):
     assert s_raw.streaming_latest_breeds(spark, sf001, os.path.join(scratch_dir, "a")).count() > 0
     assert s_pay.streaming_payload_quarantine(spark, sf001, os.path.join(scratch_dir, "b")).count() > 0
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_streaming_alerts_with_records_out_of_order(spark, data_root, seed, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.1")
+    store = s_ops.AlertStore(spark, os.path.join(scratch_dir, "alerts"))
+    policies = spark.read.parquet(os.path.join(data_dir, "alert_policies.parquet"))
+    _run_in_two_halves(spark, data_dir, "run_log", scratch_dir,
+                       lambda src, ck: s_ops.alert_stream(src, policies, store, ck), shuffle_seed=seed)
+    want = operations.alert_notifications(spark, data_dir)
+    assert normalise(store.notifications.current().collect()) == normalise(want.collect())
