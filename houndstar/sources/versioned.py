@@ -109,3 +109,36 @@ class AppendLog:
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
         self.spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("append").parquet(
             self.commits.commits)
+
+
+class PartitionedUpsert:
+    """A Parquet table partitioned by one column, upserted partition by partition.
+
+    Each upsert rewrites only the partitions its rows fall in. Updates must
+    carry whole current values per key (not increments), so applying the same
+    updates again, as a retried micro-batch does, gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition = partition
+
+    def rows(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+
+    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
+        from houndstar.session import freeze
+
+        touched = updates.select(self.partition).distinct()
+        current = self.rows().join(touched, self.partition, "left_semi")
+        # Saved first: the rewrite below replaces the partitions this plan reads.
+        merged = freeze(upsert(current, updates.select(*current.columns), keys))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition).parquet(self.path))

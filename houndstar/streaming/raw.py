@@ -1,10 +1,12 @@
 """Streaming jobs over raw-table rows: the latest record per breed and load counts.
 
 Both keep their state in Spark's state store (in the stream's checkpoint)
-and emit changed keys in update mode. Each micro-batch's changes are upserted
-into a versioned table committed under the batch id, so a micro-batch that
-runs again after a failure rewrites the same version instead of applying its
-changes twice.
+and emit changed keys in update mode, with whole current values. The latest
+rows go to a versioned staging table committed under the batch id (staging
+holds one row per breed); the counts go to a table partitioned by load, of
+which a micro-batch rewrites only the loads it touched. Either way a
+micro-batch that runs again after a failure writes the same values again
+instead of applying its changes twice.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from houndstar.plans import models
 from houndstar.plans.incremental import STAGING_SCHEMA
 from houndstar.session import checkpoint_dir
 from houndstar.sources.tables import scratch_path
-from houndstar.sources.versioned import VersionedTable, upsert
+from houndstar.sources.versioned import PartitionedUpsert, VersionedTable, upsert
 from houndstar.streaming.common import run_available, table_stream
 
-LOAD_ID_COUNTS_SCHEMA = "load_id string, id bigint, n bigint"
+LOAD_ID_COUNTS_SCHEMA = "id bigint, n bigint, load_id string"
 
 
 def _start(updates: DataFrame, each_batch, checkpoint: str, available_now: bool):
@@ -60,18 +62,18 @@ def streaming_latest_breeds(spark: SparkSession, data_dir: str, root: str | None
     return table.current()
 
 
-def load_counts_stream(rows: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Rows per (load, breed id) kept in state; changed counts are upserted.
+def load_counts_stream(rows: DataFrame, table: PartitionedUpsert, checkpoint: str, available_now: bool = True):
+    """Rows per (load, breed id) kept in state; changed counts are upserted per load.
 
     Per-load figures follow from this table: rows are the sum, breeds the
-    number of non-NULL ids, NULL-id rows the count under the NULL id.
+    number of non-NULL ids, NULL-id rows the count under the NULL id. The
+    state emits whole counts, so a retried micro-batch rewrites the same
+    values, and only the loads a micro-batch touched are rewritten.
     """
     counts = rows.groupBy(F.col("_dlt_load_id").alias("load_id"), "id").agg(F.count(F.lit(1)).alias("n"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.already_committed(batch_id):
-            return
-        table.commit(upsert(table.current(before=batch_id), batch.select("load_id", "id", "n"), ["load_id", "id"]), batch_id)
+        table.upsert(batch.select("load_id", "id", "n"), ["load_id", "id"])
 
     return _start(counts, each_batch, checkpoint, available_now)
 
@@ -86,7 +88,7 @@ def per_load(counts: DataFrame) -> DataFrame:
 def streaming_load_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Row and breed counts per load maintained by a stream over breed_raw."""
     base = root or scratch_path(checkpoint_dir(spark), "stream-load-counts")
-    table = VersionedTable(spark, os.path.join(base, "load_id_counts"), LOAD_ID_COUNTS_SCHEMA)
+    table = PartitionedUpsert(spark, os.path.join(base, "load_id_counts"), LOAD_ID_COUNTS_SCHEMA, "load_id")
     run_available(load_counts_stream(table_stream(spark, data_dir, "breed_raw"), table,
                                      os.path.join(base, "checkpoint")))
-    return per_load(table.current())
+    return per_load(table.rows())

@@ -9,7 +9,7 @@ import pytest
 
 from houndstar.plans import ingest, operations, star
 from houndstar.plans.audits import profile_loads
-from houndstar.sources.versioned import VersionedTable
+from houndstar.sources.versioned import PartitionedUpsert, VersionedTable
 from houndstar.streaming import common, operations as s_ops, payloads as s_pay, raw as s_raw
 from houndstar.plans.incremental import STAGING_SCHEMA
 from tests.compare import normalise
@@ -58,10 +58,10 @@ def test_streaming_latest_breeds_equals_staging(spark, data_root, scale, scratch
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streaming_load_counts_equal_profile(spark, data_root, scale, scratch_dir):
     data_dir = os.path.join(data_root, scale)
-    table = VersionedTable(spark, os.path.join(scratch_dir, "counts"), s_raw.LOAD_ID_COUNTS_SCHEMA)
+    table = PartitionedUpsert(spark, os.path.join(scratch_dir, "counts"), s_raw.LOAD_ID_COUNTS_SCHEMA, "load_id")
     _run_in_two_halves(spark, data_dir, "breed_raw", scratch_dir,
                        lambda src, ck: s_raw.load_counts_stream(src, table, ck))
-    got = s_raw.per_load(table.current())
+    got = s_raw.per_load(table.rows())
     want = profile_loads(star.raw_table(spark, data_dir)).drop("is_latest")
     assert normalise(got.collect()) == normalise(want.collect())
 
@@ -69,11 +69,11 @@ def test_streaming_load_counts_equal_profile(spark, data_root, scale, scratch_di
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streaming_check_summaries_equal_batch(spark, data_root, scale, scratch_dir):
     data_dir = os.path.join(data_root, scale)
-    table = VersionedTable(spark, os.path.join(scratch_dir, "summaries"), s_ops.SUMMARY_SCHEMA)
+    table = PartitionedUpsert(spark, os.path.join(scratch_dir, "summaries"), s_ops.SUMMARY_TABLE_SCHEMA, "bucket")
     _run_in_two_halves(spark, data_dir, "check_results", scratch_dir,
                        lambda src, ck: s_ops.check_summaries_stream(src, table, ck))
     want = operations.summarize_check_results(spark, data_dir)
-    assert normalise(table.current().select(*want.columns).collect()) == normalise(want.collect())
+    assert normalise(table.rows().select(*want.columns).collect()) == normalise(want.collect())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
