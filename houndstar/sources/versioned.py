@@ -140,5 +140,6 @@ class PartitionedUpsert:
         current = self.rows().join(touched, self.partition, "left_semi")
         # Saved first: the rewrite below replaces the partitions this plan reads.
         merged = freeze(upsert(current, updates.select(*current.columns), keys))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per partition value writes it, so each rewritten partition is one file.
+        (merged.repartition(self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition).parquet(self.path))
