@@ -195,3 +195,14 @@ def test_json_array_source_reads_elements(spark, tmp_path):
     (tmp_path / "raw_20250101T000000Z.json").write_text('[{"id": 1, "name": "A"}, {"id": 2}]')
     rows = json_array_source(spark, str(tmp_path), "id bigint, name string").orderBy("id").collect()
     assert [(r.id, r.name) for r in rows] == [(1, "A"), (2, None)]
+
+
+def test_scans_are_pruned(spark, sf001, scratch_dir):
+    import os
+    from houndstar.plans import dashboard, ingest
+    plan = _plan(dashboard.weight_class_distribution(spark, sf001))
+    scan = next(line for line in plan.split("\n") if "FileScan" in line)
+    assert "description" not in scan and "history" not in scan and "PushedFilters: [IsNotNull(id)]" in scan
+    rows = ingest.daily_breed_ingest(spark, sf001, os.path.join(scratch_dir, "wh"))
+    raw_scan = next(line for line in _plan(rows).split("\n") if "FileScan" in line and "breed_raw" in line)
+    assert "dynamicpruningexpression(_dlt_load_id" in raw_scan
