@@ -1,7 +1,8 @@
 """Command-line entry for scheduled runs, for use with spark-submit.
 
-    spark-submit -m houndstar.jobs ingest --data /landing --warehouse /warehouse
+    spark-submit houndstar/jobs.py ingest --data /landing --warehouse /warehouse
     spark-submit houndstar/jobs.py build --data /landing --warehouse /warehouse --environment prod
+    python -m houndstar.jobs stream-ingest --data /landing --warehouse /warehouse
 
 ``ingest`` loads new landed payloads once (a daily run), ``build`` builds the
 models, runs the checks and publishes only when they pass (exit status 1 when
