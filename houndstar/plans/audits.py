@@ -228,9 +228,11 @@ def version_history(raw: DataFrame) -> DataFrame:
     starts_here = F.col("prev___content").isNull() | (F.col("prev___content") != F.col("__content"))
     marked = with_last_marked(prev, keys, order, "__block",
                               F.when(starts_here, F.struct("_dlt_load_id", "_dlt_id")), "__interval")
+    first_row = F.col("prev___content").isNull()
     intervals = freeze(marked.groupBy("id", F.col("__interval._dlt_id").alias("from_row_id")).agg(
         F.first(F.col("__interval._dlt_load_id")).alias("valid_from_load"),
-        F.count(F.lit(1)).alias("n_versions")))
+        F.count(F.lit(1)).alias("n_versions"),
+        F.max(first_row).alias("is_first")))
     starts = intervals.select("id", "from_row_id", "valid_from_load")
     nexts = with_previous(starts.withColumnRenamed("from_row_id", "__start"), keys, ["valid_from_load", "__start"],
                           "valid_from_load", ["__start"])
@@ -238,12 +240,25 @@ def version_history(raw: DataFrame) -> DataFrame:
         "id", F.col("prev___start").alias("from_row_id"), F.col("valid_from_load").alias("valid_to_load"))
     out = intervals.join(ends, ["id", "from_row_id"], "left")
     return out.select(F.col("id").alias("breed_id"), "from_row_id", "valid_from_load", "valid_to_load",
-                      "n_versions", F.col("valid_to_load").isNull().alias("is_current"))
+                      "n_versions", F.col("valid_to_load").isNull().alias("is_current"), "is_first")
 
 
 def breed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals of unchanged content of each breed's record across loads."""
-    return version_history(raw_table(spark, data_dir))
+    return version_history(raw_table(spark, data_dir)).drop("is_first")
+
+
+def change_feed(raw: DataFrame) -> DataFrame:
+    """Per load, the breeds whose cleaned record first appeared ('added') or changed ('changed')."""
+    h = version_history(raw)
+    return h.select(F.col("valid_from_load").alias("load_id"), "breed_id",
+                    F.when(F.col("is_first"), "added").otherwise("changed").alias("change"),
+                    F.col("from_row_id").alias("row_id"))
+
+
+def breed_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breeds added or changed at each load, for consumers that follow the raw table incrementally."""
+    return change_feed(raw_table(spark, data_dir))
 
 
 def category_changes(raw: DataFrame) -> DataFrame:

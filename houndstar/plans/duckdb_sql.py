@@ -552,3 +552,12 @@ FROM f
 MART_PREVIEW = f"""
 SELECT * FROM ({DIM_BREED}) ORDER BY breed_id NULLS FIRST LIMIT 10
 """
+
+BREED_CHANGE_FEED = f"""
+WITH h AS ({BREED_VERSION_HISTORY})
+SELECT valid_from_load AS load_id, breed_id,
+  CASE WHEN row_number() OVER (PARTITION BY breed_id ORDER BY valid_from_load, from_row_id) = 1
+       THEN 'added' ELSE 'changed' END AS change,
+  from_row_id AS row_id
+FROM h
+"""

@@ -18,6 +18,7 @@ CASES = {
     "raw_column_profile": (audits.raw_column_profile, duckdb_sql.RAW_COLUMN_PROFILE),
     "unparsed_measurements": (audits.unparsed_measurements, duckdb_sql.UNPARSED_MEASUREMENTS),
     "breed_version_history": (audits.breed_version_history, duckdb_sql.BREED_VERSION_HISTORY),
+    "breed_change_feed": (audits.breed_change_feed, duckdb_sql.BREED_CHANGE_FEED),
     "score_changes": (audits.score_changes, duckdb_sql.SCORE_CHANGES),
     "staging_as_of_load": (audits.staging_as_of_load, duckdb_sql.STAGING_AS_OF_LOAD),
     "mart_change_report": (audits.mart_change_report, duckdb_sql.MART_CHANGE_REPORT),
