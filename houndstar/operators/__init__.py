@@ -1,0 +1 @@
+"""Generic DataFrame operators: deduplication, scoring, checks, ranking, projections, ordered scans and rate limiting."""

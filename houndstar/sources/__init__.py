@@ -1,0 +1 @@
+"""Input tables, landed payloads, the fetch archive and tables written exactly once."""
