@@ -28,6 +28,13 @@ from houndstar.session import ship_package
 
 BLOCK_CHARS = 4_000_000
 BLOCK_DOCS = 20_000
+#: Words fall into this many classes by hash; all words of a class are weighed by the same task.
+WORD_CLASSES = 32_768
+
+
+def word_class(words: np.ndarray) -> np.ndarray:
+    """The class of each word, the same in every process."""
+    return (pd.util.hash_array(np.asarray(words, dtype=object), categorize=False) % np.uint64(WORD_CLASSES)).astype(np.int64)
 
 
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -67,7 +74,7 @@ def _pack(ids: pa.Array, texts: list[str], learn: np.ndarray, pattern: re.Patter
     member = np.repeat(np.arange(len(texts)), lengths)
     pair, where = np.unique(codes * len(texts) + member, return_inverse=True)
     freq = np.bincount(where, weights=np.concatenate(freqs) if freqs else None, minlength=len(pair)).astype(np.uint32)
-    owner = (pd.util.hash_array(uniques.astype(object)) % np.uint64(parts)).astype(np.int64)
+    owner = word_class(uniques) % parts
     word_order = np.argsort(owner, kind="stable")
     rank = np.empty(len(uniques), np.int64)
     rank[word_order] = np.arange(len(uniques))
