@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houndstar.llm import bpe, quality, sharding, token_counts
+from houndstar.llm import (bpe, decontamination, markov_model, ngram_join, personal_data as private, quality, secret_scan, sharding, suffix_dedup,
+                           token_counts)
 from houndstar.sources.tables import read_table
 
 
@@ -41,3 +42,44 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document's set of word 5-grams and its group of near duplicates."""
+    return ngram_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents, by place and digest, with the score that the forest gave them."""
+    found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "start", "length", "known_format", "score", F.sha2("value", 256).alias("value_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learning from six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    scores = markov_model.score_texts(read_table(spark, data_dir, "documents"), learn=~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         F.col("unigram_score").alias("base_score"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or rewritten."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans by kind, start and end."""
+    docs = read_table(spark, data_dir, "documents")
+    found = private.find_personal_data(docs, private.learn_trees(docs))
+    count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("row.doc_id", *[count(kind) for kind in private.KINDS], F.sha2(joined("exact"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
