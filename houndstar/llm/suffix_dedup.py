@@ -25,6 +25,8 @@ from houndstar.session import ship_package
 
 LENGTH = 100
 GRAM = 32
+#: Bytes that one suffix array is built over, unless a single anchor has more around it.
+SHARD_BYTES = 1_500_000
 _FACTOR = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
 _powers: list[np.ndarray] = []
@@ -203,9 +205,20 @@ def _resolve(length: int):
         spans.append(np.stack([ids[copies], marks[copies], starts[copies], stops[copies]]))
         distinct = np.array(distinct, np.int64)
         document = np.cumsum(np.append(False, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))) if len(ids) else ids
-        context, offset = repeated_strings(list(seen), (document << 32)[distinct] + starts[distinct], length)
-        at = distinct[context]
-        spans.append(np.stack([ids[at], marks[at], starts[at] + offset, starts[at] + offset + length]))
+        place = (document << 32) + starts
+        hashes = rest["hash"].to_numpy()[distinct]
+        # Equal strings have equal anchors: an anchor whose surroundings are all alike has no others to compare.
+        order = np.argsort(hashes, kind="stable")
+        changed = np.append(True, hashes[order][1:] != hashes[order][:-1]) if len(order) else np.zeros(0, bool)
+        anchor = np.cumsum(changed) - 1
+        several = np.bincount(anchor, minlength=1)[anchor] > 1
+        order, anchor, contexts = order[several], anchor[several], list(seen)
+        reach = np.cumsum([len(contexts[i]) for i in order]) // SHARD_BYTES
+        shard = reach[np.searchsorted(anchor, anchor)] if len(order) else order
+        for members in np.split(order, np.flatnonzero(np.diff(shard)) + 1):
+            context, offset = repeated_strings([contexts[i] for i in members], place[distinct[members]], length)
+            at = distinct[members[context]]
+            spans.append(np.stack([ids[at], marks[at], starts[at] + offset, starts[at] + offset + length]))
         ids, marks, starts, stops = np.concatenate(spans, axis=1).astype(np.int64)
         order = np.lexsort((starts, marks, ids))
         ids, marks, starts, stops = ids[order], marks[order], starts[order], stops[order]
