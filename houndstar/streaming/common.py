@@ -23,9 +23,14 @@ def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder read as a stream."""
+    """One input table of a data folder read as a stream.
+
+    The table is a single file or a folder of part files, to which more may be
+    added later. The one-letter pattern makes the stream list the path anew for
+    each batch, whichever of the two it is.
+    """
     schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    return read_stream(spark, data_dir, schema, name_glob=f"{name}.parquet")
+    return read_stream(spark, os.path.join(data_dir, f"{name}.parque[t]"), schema)
 
 
 def run_available(query: StreamingQuery) -> None:
