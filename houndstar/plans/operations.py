@@ -11,7 +11,7 @@ per independent burst of matches.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houndstar.functions.time import utc_date, utc_month
@@ -157,6 +157,20 @@ def check_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_percentiles(check_results(spark, data_dir))
 
 
+def duration_trend(results: DataFrame) -> DataFrame:
+    """Per check and week from Monday (UTC): results, exact median time and its change from the week before."""
+    week = F.trunc(utc_date("generated_at"), "week")
+    weeks = results.groupBy("unique_id", week.alias("week")).agg(F.count("*").alias("n_results"), F.median("execution_time").alias("median_s"))
+    order = Window.partitionBy("unique_id").orderBy("week")
+    before = F.when(F.lag("week").over(order) == F.date_sub("week", 7), F.lag("median_s").over(order))
+    return weeks.select("*", (F.col("median_s") - before).alias("change_s"))
+
+
+def check_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly median execution time of each check and how it changed."""
+    return duration_trend(unique_results(check_results(spark, data_dir)))
+
+
 def status_diff(latest: DataFrame, left: str = "dev", right: str = "prod") -> DataFrame:
     """Checks whose latest status differs between two environments."""
     t = F.col("target")
