@@ -60,12 +60,14 @@ class Item(NamedTuple):
     item_id: object
     words: list[str]
     answer: list[str]
+    distinct: frozenset[str]
 
 
 def read_item(item_id, text: str) -> Item:
     """An item's words, and those of its last sentence, which holds the answer."""
     sentences = [s for s in re.split(r"[.!?\n]+", text or "") if words_of(s)]
-    return Item(item_id, words_of(text), words_of(sentences[-1]) if len(sentences) > 1 else [])
+    words = words_of(text)
+    return Item(item_id, words, words_of(sentences[-1]) if len(sentences) > 1 else [], frozenset(words))
 
 
 def _contains(words: list[str], part: list[str]) -> bool:
@@ -161,31 +163,38 @@ class Index:
         norm = np.bincount(block, weights=weight**2, minlength=first[-1])
         known = np.flatnonzero(self.row[f] < len(self.basis) - 1)
         sums = np.zeros((first[-1] + 1, self.basis.shape[1]), np.float32)
-        if len(known):
-            starts = np.flatnonzero(np.append(True, np.diff(block[known]) != 0))
-            sums[block[known][starts]] = np.add.reduceat(self.basis[self.row[f[known]]] * weight[known][:, None], starts)
+        starts = np.flatnonzero(np.append(True, np.diff(block[known]) != 0)) if len(known) else known
+        # A few thousand words at a time: their directions then stay in the processor's cache.
+        for i in range(0, len(starts), 256):
+            own = starts[i:i + 256]
+            words = known[own[0]:starts[i + 256] if i + 256 < len(starts) else len(known)]
+            sums[block[known[own]]] = np.add.reduceat(self.basis[self.row[f[words]]] * weight[words][:, None], own - own[0])
         # A passage is two neighbouring halves; an empty block ends each text.
         latent, norm = sums[:-1] + sums[1:], np.sqrt(norm + np.append(norm[1:], 0))
         latent /= np.maximum(norm, 1e-6)[:, None]
         near = np.flatnonzero(np.sqrt((latent**2).sum(axis=1)) >= self.least.min())
         for i in range(0, len(near), 2048):
             close = latent[near[i:i + 2048]] @ self.vectors.T
-            for a, b in zip(*np.nonzero(close >= self.least)):
-                text = int(np.searchsorted(first, near[i + a], side="right")) - 1
-                yield text, int(near[i + a] - first[text]) * half, self.owner[b], float(close[a, b])
+            rows, owners = np.nonzero(close >= self.least)
+            text = np.searchsorted(first, near[i + rows], side="right") - 1
+            start = (near[i + rows] - first[text]) * half
+            yield from zip(text.tolist(), start.tolist(), [self.owner[b] for b in owners.tolist()], close[rows, owners].tolist())
 
     def leaks(self, texts: list[list[str]]) -> dict[tuple[int, int], tuple[float, float, int]]:
         """For each text and item found in it: share of the item's words in order, similarity and first word."""
         found: dict[tuple[int, int], tuple[float, float, int]] = {}
-        seen = set()
+        window, present = None, set()
         for text, start, k, similarity in self.candidates(texts):
             item = self.items[k]
             reach = len(item.words) + PASSAGE // 2
-            if (text, k, start // reach) in seen and found.get((text, k), (0,))[0] >= COPIED:
+            begin, end = max(0, start - reach + PASSAGE // 2), start + PASSAGE + reach
+            if (text, begin, end) != window:
+                window, present = (text, begin, end), set(texts[text][begin:end])
+            # Words that the stretch lacks can't follow in order, so most candidates need no comparison.
+            needed = REWRITTEN if item.answer and present.issuperset(item.answer) else COPIED
+            if len(item.words) - len(item.distinct - present) < needed * len(item.words):
                 continue
-            seen.add((text, k, start // reach))
-            begin = max(0, start - reach + PASSAGE // 2)
-            words = texts[text][begin:start + PASSAGE + reach]
+            words = texts[text][begin:end]
             share = common_length(item.words, words) / len(item.words)
             if share >= COPIED or share >= REWRITTEN and _contains(words, item.answer):
                 found[text, k] = max(found.get((text, k), (0.0, 0.0, 0)), (share, similarity, begin))
