@@ -9,6 +9,7 @@ longest common subsequence, which also finds lightly rewritten copies.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,8 +27,8 @@ FEATURES = 65_536
 RANK = 128
 #: Items searched for in one pass; bounds what each task holds. Larger benchmarks take several passes.
 ITEMS_PER_PASS = 4_000
-#: Texts, chosen by hash, that the word weights are taken from.
-WEIGHT_SAMPLE = 4_000
+#: Distinct words that a task counts before it adds them to their features; bounds its memory, not what is counted.
+VOCABULARY = 200_000
 #: Candidates reach this share of the similarity that an exact copy would have.
 CANDIDATE_SHARE = 0.5
 #: Share of an item's words that must follow each other in the text: alone, or together with the item's answer.
@@ -75,24 +76,31 @@ def _contains(words: list[str], part: list[str]) -> bool:
 
 
 def word_weights(docs: DataFrame, text_column: str) -> np.ndarray:
-    """Inverse document frequency of every feature, from ``WEIGHT_SAMPLE`` texts chosen by hash."""
-    n = docs.count()
-    share = int(1e6 * min(1.0, WEIGHT_SAMPLE / max(n, 1)))
-    sample = docs.filter(F.pmod(F.xxhash64(text_column), F.lit(1_000_000)) < share).select(F.col(text_column).alias("text"))
-
+    """Inverse document frequency of every feature, counted over all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(FEATURES + 1, np.int64)
+        totals, texts_with = np.zeros(FEATURES + 1, np.int64), Counter()
+
+        def settle() -> None:
+            names = np.array(list(texts_with), dtype=object)
+            np.add.at(totals, word_features(names), np.fromiter(texts_with.values(), np.int64, len(names)))
+            texts_with.clear()
+
         for batch in batches:
+            totals[-1] += len(batch)
             for text in batch["text"]:
-                totals[np.unique(word_features(words_of(text)))] += 1
-                totals[-1] += 1
+                texts_with.update(set(words_of(text)))
+                if len(texts_with) > VOCABULARY:
+                    settle()
+        settle()
         used = np.flatnonzero(totals)
         yield pd.DataFrame({"f": used, "n": totals[used]})
 
     frequency = np.zeros(FEATURES + 1)
-    for r in sample.mapInPandas(count, "f long, n long").groupBy("f").agg(F.sum("n").alias("n")).collect():
+    texts = docs.select(F.col(text_column).alias("text"))
+    for r in texts.mapInPandas(count, "f long, n long").groupBy("f").agg(F.sum("n").alias("n")).collect():
         frequency[r["f"]] = r["n"]
-    return np.log((frequency[-1] + 2) / (frequency[:-1] + 1)).astype(np.float32)
+    # Words that share a feature are counted together, which may exceed the number of texts.
+    return np.log((frequency[-1] + 2) / (np.minimum(frequency[:-1], frequency[-1]) + 1)).astype(np.float32)
 
 
 def latent_basis(passages: DataFrame, rank: int, seed: int = 0, passes: int = 2) -> tuple[np.ndarray, np.ndarray]:
