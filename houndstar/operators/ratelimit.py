@@ -2,109 +2,62 @@
 
 Per key, events are taken in (time, id) order; the first notifies, and a later
 event notifies when it comes at least ``limit`` seconds after the key's last
-notification; the others are suppressed. The notifications form a chain: each
-one is followed by ``next(e)``, the first event at least ``limit`` after it.
-
-``rate_limit_chain`` finds the chain with joins only:
-
-1. ``next(e)`` for every event: events are cut into chunks of ``limit``
-   seconds; ``e + limit`` falls in the following chunk, where a window over
-   (key, chunk), bounded by the events of one interval, finds the first event
-   at or after it; when there is none, the first event of the next non-empty
-   chunk is taken from a table with one row per chunk.
-2. Pointer doubling: tables of the 2^k-th successor are built by self-joins,
-   and the set reachable from the chain's starting events doubles its reach
-   each round, so a chain of n notifications needs about 2 log2(n) joins.
-3. Each notification's suppressed count is the number of events between it
-   and its successor, from the events' positions within the key.
-
-Every join is on event ids or (key, chunk); no task holds a key's history.
+notification; the others are suppressed.
+
+1. Each event learns its successor, the first event at least ``limit`` after
+   it, from a backward scan split into hours (:mod:`houndstar.operators.sequence`).
+2. An event that comes at least ``limit`` after the event before it always
+   notifies. From these starts, links to successors are followed with joins,
+   doubling the reach of the links each time, so the number of joins grows with
+   the logarithm of the longest burst.
+3. The events between a notification and its successor are the suppressed ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houndstar.operators.sequence import with_position
-
-
-def _micros(c):
-    return F.unix_micros(c)
-
+from houndstar.operators.sequence import with_last_marked, with_position, with_previous
+from houndstar.session import freeze
 
-def next_events(events: DataFrame, key: str, time: str, ident: str, limit: str) -> DataFrame:
-    """(key, id, nxt): the first event of the key at least ``limit`` seconds after each event."""
-    span = F.col(limit).cast("bigint") * F.lit(1_000_000)
-    ev = events.select(key, ident, time, limit, (_micros(time) / span).cast("bigint").alias("__chunk"),
-                       _micros(time).alias("__us"))
-    matches = ev.select(key, F.col("__chunk"), F.col("__us").alias("__t"), F.lit(1).alias("__kind"),
-                        F.col(ident).alias("__match"), F.lit(None).cast("string").alias("__query"))
-    queries = ev.select(key, (F.col("__chunk") + 1).alias("__chunk"), (F.col("__us") + span).alias("__t"),
-                        F.lit(0).alias("__kind"), F.lit(None).cast("string").alias("__match"),
-                        F.col(ident).alias("__query"))
-    w = (Window.partitionBy(key, "__chunk").orderBy("__t", "__kind", "__match")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    candidate = F.first(F.when(F.col("__kind") == 1, F.col("__match")), ignorenulls=True).over(w)
-    found = (matches.unionByName(queries).withColumn("__cand", candidate)
-             .where(F.col("__kind") == 0).select(key, F.col("__query").alias(ident), "__chunk", "__cand"))
-    firsts = ev.groupBy(key, "__chunk").agg(F.min_by(ident, F.struct("__us", ident)).alias("__first"))
-    across = Window.partitionBy(key).orderBy("__chunk")
-    following = firsts.select(key, "__chunk", F.lead("__first").over(across).alias("__after"))
-    # For the chunk after each event: is it non-empty, and what follows it; else what follows the event's chunk.
-    own = ev.select(key, ident, "__chunk")
-    nxt_chunk = following.select(key, (F.col("__chunk") - 1).alias("__own"), F.lit(True).alias("__filled"),
-                                 F.col("__after").alias("__after_next"))
-    own_after = following.select(key, F.col("__chunk").alias("__own"), F.col("__after").alias("__after_own"))
-    j = (own.withColumnRenamed("__chunk", "__own")
-         .join(found.withColumn("__own", F.col("__chunk") - 1).drop("__chunk"), [key, ident, "__own"], "left")
-         .join(nxt_chunk, [key, "__own"], "left")
-         .join(own_after, [key, "__own"], "left"))
-    nxt = (F.when(F.col("__cand").isNotNull(), F.col("__cand"))
-           .when(F.coalesce(F.col("__filled"), F.lit(False)), F.col("__after_next"))
-           .otherwise(F.col("__after_own")))
-    return j.select(key, ident, nxt.alias("nxt"))
+SECOND = 1_000_000
+HOUR = 3600 * SECOND
 
 
-def reachable(succ: DataFrame, starts: DataFrame, key: str, ident: str, max_rounds: int = 64) -> DataFrame:
-    """Ids reachable from ``starts`` by following ``nxt`` (the starts included)."""
-    jumps = [succ.select(key, ident, F.col("nxt").alias("to"))]
-    while len(jumps) < max_rounds:
-        j = jumps[-1]
-        if j.where(F.col("to").isNotNull()).limit(1).count() == 0:
-            break
-        a, b = j.alias("a"), j.alias("b")
-        doubled = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.to") == F.col(f"b.{ident}")),
-                         "left").select(F.col(f"a.{key}").alias(key), F.col(f"a.{ident}").alias(ident),
-                                        F.col("b.to").alias("to"))
-        jumps.append(doubled.checkpoint(eager=True))
-    reached = starts.select(key, ident).distinct()
-    for j in jumps:
-        step = reached.join(j, [key, ident]).where(F.col("to").isNotNull()).select(key, F.col("to").alias(ident))
-        reached = reached.unionByName(step).distinct().checkpoint(eager=True)
-    return reached
+def _with_successors(events: DataFrame, key: str) -> DataFrame:
+    """Add ``next``: position and ``starts`` flag of the first event at least ``span`` microseconds later."""
+    mark = F.struct("position", "starts")
+    scanned = events.withColumn("entry", F.explode(F.array(
+        # Going back in time, an event comes before the searches that end at its time.
+        F.struct((-F.col("us")).alias("back"), F.lit(0).alias("search"), (-F.col("position")).alias("nth")),
+        F.struct((-F.col("us") - F.col("span")).alias("back"), F.lit(1).alias("search"), F.lit(0).cast("long").alias("nth")))))
+    scanned = scanned.select("*", "entry.*", F.floor(F.col("entry.back") / HOUR).alias("hour")).drop("entry")
+    found = with_last_marked(scanned, [key], ["back", "search", "nth"], "hour", F.when(F.col("search") == 0, mark), "next")
+    return found.where("search = 1").drop("back", "search", "nth", "hour")
 
 
-def rate_limit_chain(events: DataFrame, key: str, time: str, ident: str, limit: str,
-                     day_blocks: str | None = None) -> DataFrame:
-    """(key, id, time, suppressed) for every notification, computed with joins only.
+def rate_limit(events: DataFrame, key: str, time: str, ident: str, limit: str) -> DataFrame:
+    """(key, id, time, suppressed) for every notification.
 
-    Events with a limit of 0 or less all notify. The session must name a
-    checkpoint folder: each doubling round is saved there.
+    Events with a limit of 0 or less all notify. Keys and times must not be null.
     """
-    free = events.where(F.col(limit) <= 0).select(key, ident, time, F.lit(0).cast("bigint").alias("suppressed"))
-    events = events.where(F.col(limit) > 0)
-    succ = next_events(events, key, time, ident, limit).checkpoint(eager=True)
-    starts = events.groupBy(key).agg(F.min_by(ident, F.struct(time, ident)).alias(ident))
-    chain = reachable(succ, starts, key, ident)
-    block = day_blocks or "__day"
-    positioned = with_position(events.withColumn(block, F.to_date(time)) if not day_blocks else events,
-                               [key], [time, ident], block, "__pos")
-    pos = positioned.select(key, ident, time, "__pos")
-    totals = pos.groupBy(key).agg(F.max("__pos").alias("__total"))
-    notes = chain.join(succ, [key, ident]).join(pos, [key, ident])
-    after = pos.select(key, F.col(ident).alias("nxt"), F.col("__pos").alias("__next_pos"))
-    j = notes.join(after, [key, "nxt"], "left").join(totals, key)
-    upto = F.coalesce(F.col("__next_pos"), F.col("__total") + 1)
-    limited = j.select(key, ident, time, (upto - F.col("__pos") - 1).cast("bigint").alias("suppressed"))
-    return limited.unionByName(free)
+    order = [time, ident]
+    timed = freeze(events.select(key, *order, F.unix_micros(time).alias("us"), (F.col(limit) * SECOND).alias("span"),
+                                 F.floor(F.unix_micros(time) / HOUR).alias("block")))
+    placed = with_previous(with_position(timed, [key], order, "block"), [key], order, "block", ["us"])
+    starts = F.col("prev_us").isNull() | (F.col("us") - F.col("prev_us") >= F.col("span"))
+    placed = freeze(placed.withColumn("starts", starts).drop("block", "prev_us"))
+    linked = freeze(_with_successors(placed, key))
+    reached = linked.where("starts").select(key, "position")
+    links = linked.where("NOT next.starts").select(key, "position", F.col("next.position").alias("to"))
+    while not links.isEmpty():
+        onward = reached.join(links, [key, "position"]).select(key, F.col("to").alias("position"))
+        reached = freeze(reached.union(onward))
+        further = links.select(key, F.col("position").alias("to"), F.col("to").alias("end"))
+        links = freeze(links.join(further, [key, "to"]).select(key, "position", F.col("end").alias("to")))
+    totals = placed.groupBy(key).agg(F.max("position").alias("total"))
+    # Without a limit, an event's search finds the event itself or one of the same time.
+    until = F.when(F.col("span") <= 0, F.col("position") + 1).otherwise(F.coalesce("next.position", F.col("total") + 1))
+    notes = linked.join(reached, [key, "position"], "left_semi").join(totals, key)
+    return notes.select(key, ident, time, (until - F.col("position") - 1).cast("bigint").alias("suppressed"))

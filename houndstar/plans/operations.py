@@ -4,28 +4,21 @@
 sometimes uploaded twice; ``run_log`` holds run records, sometimes delivered
 twice. Repeats are removed by key before counting. Aggregations use partial
 aggregation, per-check ordered scans are split into day blocks
-(:mod:`houndstar.operators.sequence`), and the alert rate limit is evaluated
-per independent burst of matches.
+(:mod:`houndstar.operators.sequence`), and so is the alert rate limit.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houndstar.functions.time import utc_date, utc_month
 from houndstar.operators.dedup import latest_per_key
-from houndstar.operators.ratelimit import rate_limit_chain
-from houndstar.operators.sequence import with_last_marked, with_previous
-from houndstar.session import freeze, ship_package
+from houndstar.operators.ratelimit import rate_limit
+from houndstar.operators.sequence import with_previous
+from houndstar.session import freeze
 from houndstar.sources.tables import read_table
 
-# Largest policy table that is broadcast to the tasks matching run records.
-POLICY_BROADCAST_LIMIT = 10_000
-# Bursts of matches up to this size are rate-limited in one vectorised group
-# function; larger bursts by joins only (see houndstar.operators.ratelimit).
-BURST_LIMIT = 100_000
 # Relative rank error allowed for approximate percentiles (1 / accuracy).
 PERCENTILE_ACCURACY = 10_000
 
@@ -191,11 +184,6 @@ def dev_prod_status_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_diff(latest_status(check_results(spark, data_dir)))
 
 
-def _policies_for_join(policies: DataFrame) -> DataFrame:
-    enabled = policies.where(F.col("enabled"))
-    return F.broadcast(enabled) if enabled.count() <= POLICY_BROADCAST_LIMIT else enabled
-
-
 def match_alerts(records: DataFrame, policies: DataFrame) -> DataFrame:
     """(insert_id, policy_name, logged_at, rate_limit_s) per record an enabled policy matches.
 
@@ -203,7 +191,7 @@ def match_alerts(records: DataFrame, policies: DataFrame) -> DataFrame:
     with ``failed_above`` also needs ``summary.failed`` above it. Matching
     runs before deduplication, so only matched records are shuffled.
     """
-    p = _policies_for_join(policies).alias("p")
+    p = policies.where("enabled").alias("p")
     r = records.alias("r")
     cond = ((F.col("r.component") == F.col("p.component")) & (F.col("r.severity") == F.col("p.severity"))
             & (F.col("p.failed_above").isNull()
@@ -220,55 +208,9 @@ def alert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("insert_id", "policy_name", "logged_at")
 
 
-NOTIFICATION_SCHEMA = "policy_name string, insert_id string, logged_at timestamp, suppressed bigint"
-
-
-def _rate_limit_burst(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy rate limit over one burst of one policy's matches, in time order."""
-    pdf = pdf.sort_values(["logged_at", "insert_id"], kind="mergesort")
-    limit = pd.Timedelta(seconds=int(pdf["rate_limit_s"].iloc[0]))
-    out_ids, out_times, out_supp = [], [], []
-    last = None
-    for insert_id, t in zip(pdf["insert_id"], pdf["logged_at"]):
-        if last is None or t - last >= limit:
-            out_ids.append(insert_id)
-            out_times.append(t)
-            out_supp.append(0)
-            last = t
-        else:
-            out_supp[-1] += 1
-    return pd.DataFrame({"policy_name": pdf["policy_name"].iloc[0], "insert_id": out_ids,
-                         "logged_at": out_times, "suppressed": out_supp})
-
-
 def rate_limited(matches: DataFrame) -> DataFrame:
-    """Notifications under each policy's rate limit, with suppressed counts.
-
-    A match that comes at least ``rate_limit_s`` after the policy's previous
-    match always notifies, whatever happened before it. Such matches cut each
-    policy's matches into independent bursts; the greedy limit runs per burst
-    as a vectorised group function, so no policy's whole history meets in one
-    task unless it never paused for a full rate-limit interval.
-    """
-    ship_package(matches.sparkSession)
-    keyed = freeze(matches.withColumn("__day", F.to_date("logged_at")))
-    prev = with_previous(keyed, ["policy_name"], ["logged_at", "insert_id"], "__day", ["logged_at"])
-    gap = F.col("logged_at").cast("double") - F.col("prev_logged_at").cast("double")
-    anchor = F.col("prev_logged_at").isNull() | (gap >= F.col("rate_limit_s").cast("double"))
-    bursts = with_last_marked(prev, ["policy_name"], ["logged_at", "insert_id"], "__day",
-                              F.when(anchor, F.struct("logged_at", "insert_id")), "__burst")
-    bursts = freeze(bursts.select("policy_name", "insert_id", "logged_at", "rate_limit_s", "__burst"))
-    keys = ["policy_name", "__burst"]
-    # At most (matches / BURST_LIMIT) bursts are large, so their keys are broadcast.
-    large_keys = (bursts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-                  .where(F.col("__size") > BURST_LIMIT).select(*keys))
-    by_group = bursts.join(F.broadcast(large_keys), keys, "left_anti").groupBy(*keys).applyInPandas(
-        lambda pdf: _rate_limit_burst(pdf), NOTIFICATION_SCHEMA)
-    if large_keys.count() == 0:
-        return by_group
-    large = bursts.join(F.broadcast(large_keys), keys, "left_semi").drop("__burst")
-    by_joins = rate_limit_chain(large, "policy_name", "logged_at", "insert_id", "rate_limit_s")
-    return by_group.unionByName(by_joins.select("policy_name", "insert_id", "logged_at", "suppressed"))
+    """Notifications under each policy's rate limit, with suppressed counts."""
+    return rate_limit(matches, "policy_name", "logged_at", "insert_id", "rate_limit_s")
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

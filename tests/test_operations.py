@@ -83,28 +83,22 @@ def test_duration_percentiles_within_rank_tolerance(spark, data_root, scale):
             assert lo <= v <= hi
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
-def test_join_only_rate_limit_equals_sequential_scan(spark, data_root, scale, monkeypatch):
-    monkeypatch.setattr(operations, "BURST_LIMIT", 0)
-    data_dir = os.path.join(data_root, scale)
-    got = {(r.policy_name, r.insert_id): r.suppressed
-           for r in operations.alert_notifications(spark, data_dir).collect()}
-    assert got == _brute_force_notifications(data_dir)
-
-
-def test_join_only_rate_limit_on_made_up_events(spark):
-    from houndstar.operators.ratelimit import rate_limit_chain
+def test_rate_limit_with_ties_and_without_limit(spark):
     # Made-up events: ties in time, a burst longer than the limit, an exact-limit gap and a zero limit.
     base = pd.Timestamp("2025-01-01")
     rows = [("p", f"i{k:02d}", (base + pd.Timedelta(seconds=t)).to_pydatetime(), 10)
             for k, t in enumerate([0, 0, 3, 9, 10, 10, 12, 19, 21, 31, 40, 41, 52, 52])]
-    rows += [("z", f"z{k}", (base + pd.Timedelta(seconds=k)).to_pydatetime(), 0) for k in range(3)]
+    rows += [("z", f"z{k}", (base + pd.Timedelta(seconds=k // 2)).to_pydatetime(), 0) for k in range(3)]
     ev = spark.createDataFrame(rows, "policy_name string, insert_id string, logged_at timestamp, rate_limit_s bigint")
-    got = sorted((r.policy_name, r.insert_id, r.suppressed)
-                 for r in rate_limit_chain(ev, "policy_name", "logged_at", "insert_id", "rate_limit_s").collect())
-    want = sorted((r.policy_name, r.insert_id, r.suppressed) for r in operations.rate_limited(ev).collect())
-    assert got == want
-    assert ("p", "i00", 3) in got and ("p", "i04", 3) in got and ("z", "z1", 0) in got
+    got = sorted((r.policy_name, r.insert_id, r.suppressed) for r in operations.rate_limited(ev).collect())
+    want, last = [], {}
+    for policy, ident, at, limit in rows:
+        if policy not in last or (at - last[policy]).total_seconds() >= limit:
+            want.append([policy, ident, 0])
+            last[policy] = at
+        else:
+            want[-1][2] += 1
+    assert got == [tuple(w) for w in want]
 
 
 @pytest.mark.parametrize("name", ["ingest_health_by_month", "run_log_daily_counts"])
