@@ -69,11 +69,3 @@ def band_at_least(col: Column | str, floors: Sequence[float], labels: Sequence[s
 def threshold_flag(col: Column | str, at_least: float) -> Column:
     """True when the value is at least the threshold; never NULL."""
     return F.coalesce(as_column(col) >= F.lit(at_least), F.lit(False))
-
-
-def net_score(*parts: Column | str) -> Column:
-    """Sum of the parts with missing parts counted as 0."""
-    total = F.lit(0).cast("bigint")
-    for p in parts:
-        total = total + F.coalesce(as_column(p), F.lit(0).cast("bigint"))
-    return total

@@ -13,7 +13,8 @@ which gives every check a failure count, a severity and a status
   grouped sum, never by a cross join.
 
 A row fails only when its predicate is false; a NULL predicate passes unless
-the check says otherwise. ``where`` limits a check to some rows.
+the check says otherwise. ``where`` limits a check to some rows
+of its own table; checks of the schema refuse it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ ROW_KINDS = {
     "not_null", "between", "length_between", "in_set", "pair_greater", "expression",
     "row_count_between", "mean_between", "median_between", "type", "type_in", "columns_ordered",
 }
+SCHEMA_KINDS = {"type", "type_in", "columns_ordered"}
 GROUP_KINDS = {"unique", "compound_unique", "unique_combination", "accepted_values"}
 SIMPLE_TYPE_NAMES = {"int64": "bigint", "integer": "bigint", "string": "string", "boolean": "boolean",
                      "float64": "double", "double": "double", "bigint": "bigint", "int": "int"}
@@ -50,6 +52,10 @@ class Check:
     severity: str = "error"
     where: str | None = None
 
+    def __post_init__(self):
+        if self.where and self.kind in SCHEMA_KINDS:
+            raise ValueError(f"{self.name}: a {self.kind} check looks at the schema and takes no where")
+
 
 def _scope(check: Check) -> Column:
     return F.expr(check.where) if check.where else F.lit(True)
@@ -164,7 +170,7 @@ def _relationship_failures(df: DataFrame, check: Check, parents: dict[str, DataF
 
 
 def _cross_table_failures(df: DataFrame, check: Check, others: dict[str, DataFrame]) -> DataFrame:
-    other = others[check.params["to"]]
+    other, df = others[check.params["to"]], df.where(_scope(check))
     if check.kind == "equal_rowcount":
         parts = df.agg(F.count(F.lit(1)).alias("n")).unionByName(
             other.agg((-F.count(F.lit(1))).alias("n")))
@@ -263,8 +269,8 @@ def failing_rows(df: DataFrame, check: Check, parents: dict[str, DataFrame] | No
         parent = parents[check.params["to"]]
         field_ = check.params.get("field", check.columns[0])
         keys = parent.select(F.col(field_).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
-        child = df.where(F.col(check.columns[0]).isNotNull())
+        child = df.where(F.col(check.columns[0]).isNotNull() & _scope(check))
         orphans = child.join(keys, child[check.columns[0]] == keys["__parent_key"], "left_anti")
         return orphans.select(tag, as_json.alias("row"))
     summary = F.to_json(F.struct(F.lit(check.kind).alias("kind"), F.count(F.lit(1)).alias("rows")))
-    return df.agg(summary.alias("row")).select(tag, "row")
+    return df.where(_scope(check)).agg(summary.alias("row")).select(tag, "row")

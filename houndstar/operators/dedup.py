@@ -27,13 +27,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_desc: Sequence[str]
     rn = "__latest_rank"
     w = Window.partitionBy(*keys).orderBy(*[_desc(c) for c in order_desc])
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-
-
-def count_copies(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Groups of rows equal in ``cols`` (all columns by default), with their size.
-
-    NULL equals NULL. Partial aggregation collapses copies inside each map
-    task before the shuffle.
-    """
-    cols = list(cols or df.columns)
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))

@@ -18,15 +18,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     limited = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return limited.withColumn(rank_col, F.row_number().over(w).cast("int"))
-
-
-def count_by(df: DataFrame, keys: Sequence[str], **named: Column) -> DataFrame:
-    """Rows per combination of ``keys`` that occurs, plus any named aggregates."""
-    aggs = [F.count(F.lit(1)).alias("n_breeds")] + [c.alias(n) for n, c in named.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def unpivot_row(df: DataFrame, columns: Sequence[str], name_col: str, value_col: str) -> DataFrame:
-    """Turn the named columns of each row into (name, value) rows."""
-    ids = [c for c in df.columns if c not in columns]
-    return df.unpivot(ids, list(columns), name_col, value_col)

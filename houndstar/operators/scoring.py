@@ -5,10 +5,8 @@ Two forms give the same scores:
 * ``lexicon_score_columns``: for a lexicon known when the plan is built, a
   row-wise sum of ``when(text contains term, weight)``. It needs no join and no
   shuffle and stays in generated code.
-* ``lexicon_table_score``: for a lexicon supplied as a table. Terms are
-  matched with a join; a small lexicon (size checked at run time) is
-  broadcast, a large one is joined on shared character grams so that neither
-  side is replicated to every task.
+* ``lexicon_table_score``: for a lexicon supplied as a table. Terms and texts meet
+  in a join on short character grams, so neither side is copied to every task.
 """
 
 from __future__ import annotations
@@ -20,23 +18,10 @@ from pyspark.sql import functions as F
 
 from houndstar.functions.text import as_column
 
-# Largest lexicon that is broadcast to every task; larger ones are joined by grams.
-BROADCAST_TERMS_LIMIT = 100_000
-# Length of the character grams that key the join of a large lexicon.
+# Longest character grams that key the join with a lexicon.
 GRAM_LENGTH = 3
 
 
-def inline_lexicon(spark, pairs: Sequence[tuple[str, int]]) -> DataFrame:
-    """A (term, weight) relation from literal pairs."""
-    return spark.createDataFrame([(t, int(w)) for t, w in pairs], "term string, weight bigint")
-
-
-def term_hits(text: Column | str, pairs: Sequence[tuple[str, int]]) -> list[Column]:
-    """One boolean column per term: the term occurs in the lower-cased text."""
-    lowered = F.lower(as_column(text))
-    return [F.coalesce(lowered.contains(F.lit(t.lower())), F.lit(False)) for t, _ in pairs]
-
-
 def lexicon_score_columns(text: Column | str, pairs: Sequence[tuple[str, int]]) -> tuple[Column, Column]:
     """(positive, negative) sums of the weights of distinct terms found in the text.
 
@@ -54,56 +39,37 @@ def lexicon_score_columns(text: Column | str, pairs: Sequence[tuple[str, int]])
     return positive, negative
 
 
-def _matches_by_broadcast(rows: DataFrame, lexicon: DataFrame, text: str) -> DataFrame:
-    return rows.join(F.broadcast(lexicon), F.col(text).contains(F.col("term")), "inner")
-
-
-def _matches_by_grams(rows: DataFrame, lexicon: DataFrame, text: str, row_key: str) -> DataFrame:
-    """Exact substring matches without replicating either side.
+def _term_matches(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(digest, term, weight) for every term that a text (``digest``, ``text``) contains.
 
-    Every term of at least GRAM_LENGTH characters is keyed by its first gram;
-    every text is expanded into all of its grams with their positions; an
-    equi-join on the gram proposes candidates and ``contains`` confirms them.
-    Shorter terms are few by construction (bounded by the alphabet) and are
-    broadcast.
+    Terms are keyed by their first characters, up to ``GRAM_LENGTH``, and texts
+    by all their grams of up to that length. The join on them carries no texts;
+    the pairs it proposes are confirmed on the text.
     """
-    g = GRAM_LENGTH
-    long_terms = lexicon.where(F.length("term") >= g).withColumn("gram", F.substring("term", 1, g))
-    short_terms = lexicon.where(F.length("term") < g)
-    grams = rows.select(
-        row_key, text,
-        F.explode(F.sequence(F.lit(1), F.greatest(F.length(text) - g + 1, F.lit(0)))).alias("pos"),
-    ).where(F.col("pos") >= 1).select(row_key, text, F.substring(text, F.col("pos"), g).alias("gram"))
-    long_hits = (grams.join(long_terms, "gram").where(F.col(text).contains(F.col("term")))
-                 .select(row_key, "term", "weight").dropDuplicates([row_key, "term"]))
-    short_hits = _matches_by_broadcast(rows.select(row_key, text), short_terms, text).select(row_key, "term", "weight")
-    return long_hits.unionByName(short_hits)
+    text, size = F.col("text"), range(1, GRAM_LENGTH + 1)
+    grams = F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)),
+                                  lambda at: F.array(*[F.substring(text, at, F.lit(n)) for n in size])))
+    keyed = texts.where(text != "").select("digest", F.explode(F.array_distinct(grams)).alias("gram"))
+    proposed = keyed.join(lexicon.withColumn("gram", F.substring("term", 1, GRAM_LENGTH)), "gram")
+    return proposed.join(texts, "digest").where(text.contains(F.col("term"))).select("digest", "term", "weight")
 
 
 def lexicon_table_score(rows: DataFrame, row_key: str, text: Column | str, lexicon: DataFrame) -> DataFrame:
-    """Scores per ``row_key`` against a (term, weight) table.
+    """Scores per row against a (term, weight) table.
 
-    ``row_key`` must identify rows (NULL may identify one row). Returns
-    ``row_key, positive_score, negative_score, score`` for every input row;
-    rows without a match score 0. Terms are lower-cased and matched as literal
-    substrings of the lower-cased text; each distinct term counts once.
+    Returns ``row_key, positive_score, negative_score, score`` for every input
+    row; rows without a match score 0. Terms are lower-cased and matched as
+    literal substrings of the lower-cased text; each distinct term counts once.
+    Equal texts are matched once.
     """
     lex = (lexicon.select(F.lower(F.col("term")).alias("term"), F.col("weight").cast("bigint").alias("weight"))
            .where(F.col("term").isNotNull() & (F.col("term") != "")).dropDuplicates(["term"]))
-    base = rows.select(F.col(row_key), F.lower(as_column(text)).alias("__text"))
-    n_terms = lex.count()
-    if n_terms <= BROADCAST_TERMS_LIMIT:
-        hits = _matches_by_broadcast(base.where(F.col("__text").isNotNull()), lex, "__text").select(row_key, "term", "weight")
-    else:
-        hits = _matches_by_grams(base.where(F.col("__text").isNotNull()), lex, "__text", row_key)
-    sums = hits.groupBy(F.col(row_key).alias("__hit_key")).agg(
-        F.sum(F.when(F.col("weight") > 0, F.col("weight")).otherwise(0)).cast("bigint").alias("__pos"),
-        F.sum(F.when(F.col("weight") < 0, F.col("weight")).otherwise(0)).cast("bigint").alias("__neg"),
-    )
-    keys = base.select(F.col(row_key).alias("__row_key"))
-    out = keys.join(sums, F.col("__row_key").eqNullSafe(F.col("__hit_key")), "left").select(
-        F.col("__row_key").alias(row_key),
-        F.coalesce(F.col("__pos"), F.lit(0).cast("bigint")).alias("positive_score"),
-        F.coalesce(F.col("__neg"), F.lit(0).cast("bigint")).alias("negative_score"),
-    )
+    base = rows.select(F.col(row_key), F.lower(as_column(text)).alias("text")).withColumn("digest", F.sha2("text", 256))
+    texts = base.where(F.col("text").isNotNull()).select("digest", "text").dropDuplicates(["digest"])
+    weight = F.col("weight")
+    sums = _term_matches(texts, lex).groupBy("digest").agg(
+        F.sum(F.greatest(weight, F.lit(0))).alias("positive"), F.sum(F.least(weight, F.lit(0))).alias("negative"))
+    score = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    out = base.select(F.col(row_key), "digest").join(sums, "digest", "left").select(
+        row_key, score("positive").alias("positive_score"), score("negative").alias("negative_score"))
     return out.withColumn("score", F.col("positive_score") + F.col("negative_score"))

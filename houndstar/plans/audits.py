@@ -8,7 +8,7 @@ often than the others).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houndstar.functions.text import blank_to_null, split_items, strip_unicode
@@ -52,8 +52,7 @@ def profile_loads(raw: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("n_ids"),
         F.count_if(F.col("id").isNull()).alias("n_null_id"),
     )
-    # One row per load: the window over all loads sees as many rows as there are loads.
-    newest = F.max("load_id").over(Window.partitionBy())
+    newest = raw.select(F.max("_dlt_load_id")).scalar()
     return per_load.withColumn("is_latest", F.col("load_id") == newest)
 
 
@@ -159,20 +158,22 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     Columns are unpivoted to (column, value) pairs, counted per distinct value
     with partial aggregation, then summarised per column: one shuffle for all
-    columns instead of one distinct count per column.
+    columns instead of one distinct count per column. Values travel as digests,
+    so long texts never do.
     """
     text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+    value = lambda c: F.col(c).cast("string")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.sha2(value(c), 256).alias("v"),
+                               (strip_unicode(c) == "" if c in text_cols else F.lit(False)).alias("blank"),
+                               (F.length(c) if c in text_cols else F.lit(None).cast("int")).alias("length"))
                       for c in df.columns])
-    per_value = df.select(F.inline(pairs)).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    is_text = F.col("column_name").isin(list(text_cols) or [""])
-    blank = F.col("v").isNotNull() & (strip_unicode("v") == "") & is_text
+    per_value = df.select(F.inline(pairs)).groupBy("column_name", "v", "blank", "length").agg(F.count(F.lit(1)).alias("n"))
     g = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("n_blank"),
+        F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_blank"),
         F.count("v").cast("bigint").alias("n_distinct"),
-        F.max(F.when(is_text, F.length("v"))).cast("bigint").alias("max_length"),
+        F.max("length").cast("bigint").alias("max_length"),
     )
     return g
 
@@ -211,6 +212,17 @@ def _cleaned_content(raw: DataFrame) -> list[Column]:
     return cols
 
 
+ROW_ORDER = ["_dlt_load_id", "_dlt_id"]
+
+
+def _with_previous_content(raw: DataFrame) -> DataFrame:
+    """Each breed row's content digest and that of the breed's row before it, in (load id, row id) order."""
+    rows = freeze(_distinct_keyed_rows(raw.select("id", "_dlt_load_id", "_dlt_id",
+                                                  exact_digest(_cleaned_content(raw)).alias("__content")))
+                  .withColumn("__block", load_block()))
+    return with_previous(rows, ["id"], ROW_ORDER, "__block", ["__content"])
+
+
 def version_history(raw: DataFrame) -> DataFrame:
     """Intervals of unchanged cleaned content per breed across loads.
 
@@ -220,19 +232,14 @@ def version_history(raw: DataFrame) -> DataFrame:
     with a grouped sum, and each interval's end is the next interval's first
     load, found by a second blocked scan over interval starts only.
     """
-    keys, order = ["id"], ["_dlt_load_id", "_dlt_id"]
-    rows = freeze(_distinct_keyed_rows(raw.select("id", "_dlt_load_id", "_dlt_id",
-                                                  exact_digest(_cleaned_content(raw)).alias("__content")))
-                  .withColumn("__block", load_block()))
-    prev = with_previous(rows, keys, order, "__block", ["__content"])
+    keys, order = ["id"], ROW_ORDER
+    prev = _with_previous_content(raw)
     starts_here = F.col("prev___content").isNull() | (F.col("prev___content") != F.col("__content"))
     marked = with_last_marked(prev, keys, order, "__block",
                               F.when(starts_here, F.struct("_dlt_load_id", "_dlt_id")), "__interval")
-    first_row = F.col("prev___content").isNull()
     intervals = freeze(marked.groupBy("id", F.col("__interval._dlt_id").alias("from_row_id")).agg(
         F.first(F.col("__interval._dlt_load_id")).alias("valid_from_load"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.max(first_row).alias("is_first")))
+        F.count(F.lit(1)).alias("n_versions")))
     starts = intervals.select("id", "from_row_id", "valid_from_load")
     nexts = with_previous(starts.withColumnRenamed("from_row_id", "__start"), keys, ["valid_from_load", "__start"],
                           "valid_from_load", ["__start"])
@@ -240,20 +247,20 @@ def version_history(raw: DataFrame) -> DataFrame:
         "id", F.col("prev___start").alias("from_row_id"), F.col("valid_from_load").alias("valid_to_load"))
     out = intervals.join(ends, ["id", "from_row_id"], "left")
     return out.select(F.col("id").alias("breed_id"), "from_row_id", "valid_from_load", "valid_to_load",
-                      "n_versions", F.col("valid_to_load").isNull().alias("is_current"), "is_first")
+                      "n_versions", F.col("valid_to_load").isNull().alias("is_current"))
 
 
 def breed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals of unchanged content of each breed's record across loads."""
-    return version_history(raw_table(spark, data_dir)).drop("is_first")
+    return version_history(raw_table(spark, data_dir))
 
 
 def change_feed(raw: DataFrame) -> DataFrame:
     """Per load, the breeds whose cleaned record first appeared ('added') or changed ('changed')."""
-    h = version_history(raw)
-    return h.select(F.col("valid_from_load").alias("load_id"), "breed_id",
-                    F.when(F.col("is_first"), "added").otherwise("changed").alias("change"),
-                    F.col("from_row_id").alias("row_id"))
+    before = F.col("prev___content")
+    change = F.when(before.isNull(), "added").when(before != F.col("__content"), "changed")
+    return _with_previous_content(raw).withColumn("change", change).where("change IS NOT NULL").select(
+        F.col("_dlt_load_id").alias("load_id"), F.col("id").alias("breed_id"), "change", F.col("_dlt_id").alias("row_id"))
 
 
 def breed_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,14 +106,10 @@ def trait_pairs(stg: DataFrame) -> DataFrame:
     """
     keyed = stg.where(F.col("breed_id").isNotNull() & F.col("temperament").isNotNull())
     traits = F.array_sort(F.array_distinct(F.transform(split_items("temperament"), lambda x: title_case(x))))
-    with_traits = keyed.select(traits.alias("t"))
-    pairs = with_traits.select(F.explode(F.flatten(F.transform(
-        F.col("t"),
-        lambda a, i: F.transform(F.slice(F.col("t"), i + 2, F.size(F.col("t"))),
-                                 lambda b: F.struct(a.alias("trait_a"), b.alias("trait_b"))),
-    ))).alias("p"))
-    return pairs.groupBy(F.col("p.trait_a").alias("trait_a"), F.col("p.trait_b").alias("trait_b")).agg(
-        F.count(F.lit(1)).alias("n_breeds"))
+    # One row per first trait, then one per pair, so that no row holds all pairs of a breed.
+    firsts = keyed.select(traits.alias("t")).select("t", F.posexplode("t").alias("i", "trait_a"))
+    pairs = firsts.select("trait_a", F.explode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("trait_b"))
+    return pairs.groupBy("trait_a", "trait_b").agg(F.count(F.lit(1)).alias("n_breeds"))
 
 
 def trait_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,6 @@ STAGING_SCHEMA = (
     "_dlt_id string"
 )
 MERGED_SCHEMA = "load_id string, n_rows bigint"
-# Largest number of loads in one run that is broadcast to select their rows.
-LOADS_BROADCAST_LIMIT = 100_000
 
 
 class StagingStore:
@@ -56,7 +54,6 @@ def merge_new_loads(raw: DataFrame, store: StagingStore, up_to: str | None = Non
     if n_todo == 0:
         return 0
     loads = todo.select(F.col("load_id").alias("_dlt_load_id"))
-    loads = F.broadcast(loads) if n_todo <= LOADS_BROADCAST_LIMIT else loads
     new_rows = raw.join(loads, "_dlt_load_id", "left_semi")
     fresh = models.clean_raw_rows(latest_per_key(new_rows.select(*models.RAW_COLUMNS), ["id"],
                                                  ["_dlt_load_id", "_dlt_id"]))

@@ -34,12 +34,6 @@ def mart_path(warehouse: str, environment: str, name: str) -> str:
     return os.path.join(warehouse, environment, name)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table in full and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def scratch_path(base: str, label: str) -> str:
     """A fresh, unique folder name under ``base`` for one run's files."""
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")

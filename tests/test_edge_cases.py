@@ -155,17 +155,17 @@ def test_blank_to_null_strips_unicode_white_space(spark, text):
     assert got == (text.strip() or None)
 
 
-def test_gram_join_equals_broadcast_join(spark, sf001, monkeypatch):
-    from houndstar.operators import scoring
+def test_table_lexicon_with_short_terms_equals_row_wise_score(spark, sf001):
+    from houndstar.operators.scoring import lexicon_score_columns
     from houndstar.plans import star
     stg = star.stg_breeds(spark, sf001)
-    # Made-up short and long terms, so both the broadcast and the gram paths find matches.
-    extra = [("al", 1), ("e", -1), ("ty", 2)]
-    lexicon = spark.createDataFrame(models.FAMILY_FRIENDLY_TERMS + extra, "term string, weight bigint")
-    small = {tuple(r) for r in lexicon_table_score(stg, "breed_id", "temperament", lexicon).collect()}
-    monkeypatch.setattr(scoring, "BROADCAST_TERMS_LIMIT", 0)
-    large = {tuple(r) for r in lexicon_table_score(stg, "breed_id", "temperament", lexicon).collect()}
-    assert small == large and len(small) == stg.count()
+    # Made-up terms of one and two characters besides the long ones.
+    terms = models.FAMILY_FRIENDLY_TERMS + [("al", 1), ("e", -1), ("ty", 2)]
+    lexicon = spark.createDataFrame(terms, "term string, weight bigint")
+    joined = sorted(map(tuple, lexicon_table_score(stg, "breed_id", "temperament", lexicon).collect()), key=repr)
+    positive, negative = lexicon_score_columns("temperament", terms)
+    rowwise = stg.select("breed_id", positive.alias("p"), negative.alias("n")).selectExpr("*", "p + n")
+    assert joined == sorted(map(tuple, rowwise.collect()), key=repr)
 
 
 def test_projection_helpers(spark):
