@@ -56,6 +56,10 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version`` and then record the version as committed."""
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
+        self.record(version)
+
+    def record(self, version: int) -> None:
+        """Append ``version`` to the commit log."""
         self.spark.createDataFrame([(int(version),)], "version bigint").write.mode("append").parquet(self.commits)
 
 
@@ -117,6 +121,10 @@ class PartitionedUpsert:
     Each upsert rewrites only the partitions its rows fall in. Updates must
     carry whole current values per key (not increments), so applying the same
     updates again, as a retried micro-batch does, gives the same table.
+
+    The new content of those partitions is committed beside the table before
+    they are replaced. Whoever uses the table next finishes a replacement that
+    was interrupted, so no row is lost with a half-replaced partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
@@ -124,8 +132,20 @@ class PartitionedUpsert:
         self.path = path
         self.schema = schema
         self.partition = partition
+        self.pending = VersionedTable(spark, path.rstrip("/") + "-pending", schema)
+        self.applied = VersionedTable(spark, path.rstrip("/") + "-applied", schema)
+
+    def _apply_pending(self) -> None:
+        version = self.pending.current_version()
+        if version is None or self.applied.already_committed(version):
+            return
+        # One task per partition value writes it, so each rewritten partition is one file.
+        (self.pending.current().repartition(self.partition).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path))
+        self.applied.record(version)
 
     def rows(self) -> DataFrame:
+        self._apply_pending()
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
         except Exception as err:
@@ -134,12 +154,8 @@ class PartitionedUpsert:
             raise
 
     def upsert(self, updates: DataFrame, keys: list[str]) -> None:
-        from houndstar.session import freeze
-
         touched = updates.select(self.partition).distinct()
         current = self.rows().join(touched, self.partition, "left_semi")
-        # Saved first: the rewrite below replaces the partitions this plan reads.
-        merged = freeze(upsert(current, updates.select(*current.columns), keys))
-        # One task per partition value writes it, so each rewritten partition is one file.
-        (merged.repartition(self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition).parquet(self.path))
+        merged = upsert(current, updates.select(*current.columns), keys)
+        self.pending.commit(merged, (self.pending.current_version() or 0) + 1)
+        self._apply_pending()

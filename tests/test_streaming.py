@@ -124,3 +124,16 @@ def test_streaming_alerts_with_records_out_of_order(spark, data_root, seed, scra
                        lambda src, ck: s_ops.alert_stream(src, policies, store, ck), shuffle_seed=seed)
     want = operations.alert_notifications(spark, data_dir)
     assert normalise(store.notifications.current().collect()) == normalise(want.collect())
+
+
+def test_interrupted_partition_upsert_is_finished_by_the_next_reader(spark, scratch_dir):
+    table = PartitionedUpsert(spark, os.path.join(scratch_dir, "t"), "k string, n bigint, part string", "part")
+    schema = "k string, n bigint, part string"
+    table.upsert(spark.createDataFrame([("a", 1, "x"), ("b", 1, "x"), ("c", 1, "y")], schema), ["k"])
+    # A job stopped after it removed partition x of the table and before it moved the new one in.
+    table.pending.commit(spark.createDataFrame([("a", 2, "x"), ("b", 1, "x")], schema), 2)
+    spark.createDataFrame([("gone", 0, "x")], schema).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table.path)
+    assert sorted((r.k, r.n) for r in table.rows().collect()) == [("a", 2), ("b", 1), ("c", 1)]
+    table.upsert(spark.createDataFrame([("a", 2, "x")], schema), ["k"])
+    assert sorted((r.k, r.n) for r in table.rows().collect()) == [("a", 2), ("b", 1), ("c", 1)]
