@@ -21,7 +21,6 @@ TRAINING_CANDIDATES = 20_000
 #: Share of accepted candidates that must be right on the part of the labelled rows held back for calibration.
 PRECISION = 0.95
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
 _LOCAL_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -31,12 +30,21 @@ _DIGIT = re.compile("[0-9]")
 
 #: High-recall generators; their spans may overlap each other and the exact ones.
 _LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}\s?(?:\(at\)|\[at\]|\sat\s|@)\s?[A-Za-z0-9-]{1,63}(?:\s?(?:\(dot\)|\[dot\]|\sdot\s|\.)\s?[A-Za-z]{2,63})+"),
     "phone": re.compile(r"(?<![0-9A-Za-z.])(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{2,4}){2,4}(?![0-9A-Za-z])"),
     "card": re.compile(r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){11,18}(?![0-9A-Za-z])"),
 }
+_LOOSE_AT = re.compile(r"(?i)\s?(?:\(at\)|\[at\]|\sat\s|@)\s?")
+#: Domains with and without dots that white space follows, as after a sentence: where both match, the trees choose.
+_LOOSE_DOMAINS = [re.compile(rf"(?i)[a-z0-9-]{{1,63}}(?:{dot}[a-z0-9-]{{1,63}})*{dot}[a-z]{{2,63}}(?![a-z0-9])")
+                  for dot in (r"(?:\s?(?:\(dot\)|\[dot\])\s?|\sdot\s|\s\.\s|\.)", r"\s?(?:\(dot\)|\[dot\]|\sdot\s|\.)\s?")]
 _HINT = re.compile(r"(?i)\b(phone|tel|mobile|call|fax|card|visa|account|mail|contact|reach)\b")
 
+#: Looser ways to write an address's at sign and dots.
+_REWRITTEN = [(" (at) ", "."), ("(at)", "."), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" at ", " dot "), (" at ", "."), (" @ ", "."), ("(at)", "(dot)")]
+_DATE = re.compile(r"(?:19|20)[0-9]{2}[ .-](?:0[1-9]|1[0-2])[ .-](?:0[1-9]|[12][0-9]|3[01])|(?:0[1-9]|[12][0-9]|3[01])[ .-](?:0[1-9]|1[0-2])[ .-](?:19|20)[0-9]{2}")
+_OTHER_NUMBER = re.compile(r"(?i)\b(version|release|serial|order|invoice|isbn|article|part|page|section|build)\b\W{0,3}(number|no|nr)?\W{0,3}$")
+_SENTENCE_END = re.compile(r"[^\s.]\.\s")
+
 
 class Span(NamedTuple):
     kind: str
@@ -85,29 +93,101 @@ def _order(span: Span) -> tuple[int, int, int]:
     return span.start, KINDS.index(span.kind), span.end
 
 
+def _loose_emails(text: str) -> Iterator[Span]:
+    for at in _LOOSE_AT.finditer(text):
+        start = at.start()
+        while start > max(0, at.start() - 64) and text[start - 1] in _LOCAL_LETTERS:
+            start -= 1
+        if start < at.start():
+            yield from {Span("email", start, m.end()) for domain in _LOOSE_DOMAINS if (m := domain.match(text, at.end()))}
+
+
 def loose_spans(text: str) -> list[Span]:
     """Everything that might be personal data; meant to miss nothing."""
-    if not _DIGIT.search(text) and "@" not in text and "(at)" not in text and "[at]" not in text and " at " not in text:
-        return []
-    kinds = [k for k in _LOOSE if k != "email" or "@" in text or " dot " in text or "dot)" in text or "dot]" in text]
-    return [Span(kind, *m.span()) for kind in kinds for m in _LOOSE[kind].finditer(text)]
+    spans = list(_loose_emails(text))
+    if _DIGIT.search(text):
+        spans += [Span(kind, *m.span()) for kind, pattern in _LOOSE.items() for m in pattern.finditer(text)]
+    return spans
+
+
+def _beside_number(text: str, span: Span) -> bool:
+    return bool(re.search("[0-9][ .-]$", text[max(0, span.start - 2):span.start]) or re.match("[ .-][0-9]", text[span.end:span.end + 2]))
+
+
+def _refuted(text: str, span: Span) -> bool:
+    """Whether a number can't be what its form suggests: a failed check sum, an impossible length, a date or a number named otherwise."""
+    if span.kind == "email":
+        return False
+    value = text[span.start:span.end]
+    digits = "".join(_DIGIT.findall(value))
+    if span.kind == "card":
+        return not luhn(digits)
+    return not 7 <= len(digits) <= 15 or bool(_DATE.fullmatch(value)) or bool(_OTHER_NUMBER.search(text[max(0, span.start - 30):span.start]))
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and context of a candidate; nothing that gives away how its label was found."""
-    value, before, after = text[span.start:span.end], text[max(0, span.start - 30):span.start], text[span.end:span.end + 10]
-    digits = len(_DIGIT.findall(value))
+    """Format and context of a candidate."""
+    value, before = text[span.start:span.end], text[max(0, span.start - 30):span.start]
     groups = re.findall("[0-9]+", value)
+    at = _LOOSE_AT.search(value) if span.kind == "email" else None
     return [
-        float(KINDS.index(span.kind)), float(len(value)), float(digits), float(len(groups)), float(max(map(len, groups), default=0)),
-        float(value.count(".")), float(value.count("-")), float(value.count(" ")), float("(" in value), float("@" in value),
-        float(before.endswith(("+", "+1 "))), float(bool(_HINT.search(before))), float(before[-1:].isalnum()), float(after[:1].isalnum()),
-        float(len(set(value))),
+        float(KINDS.index(span.kind)), float(len(value)), float(sum(map(len, groups))), float(len(groups)), float(max(map(len, groups), default=0)),
+        float(value.count(".")), float(value.count("-")), float(value.count(" ")), float("(" in value),
+        float(bool(at) and not at.group().strip().isalpha()), float(span.kind == "card" and luhn("".join(groups))), float(bool(_HINT.search(before))),
+        float(_beside_number(text, span)), float(bool(_SENTENCE_END.search(value))), float(bool(at) and not value[:at.start()].isalpha()),
     ]
 
 
-def _exact_kind(text: str, span: Span, exact: list[Span]) -> bool:
-    return any(e.kind == span.kind and e.start < span.end and span.start < e.end for e in exact)
+def _looser_forms(text: str, span: Span) -> Iterator[tuple[str, bool]]:
+    """What an exact find looks like when written less strictly, and things alike that are no personal data."""
+    value = text[span.start:span.end]
+    if span.kind == "email":
+        local, domain = value.split("@")
+        letters = re.sub("[^A-Za-z]", "", local)
+        for at, dot in _REWRITTEN:
+            yield local + at + domain.replace(".", dot), True
+            if letters and (at, dot) != (" at ", "."):
+                yield letters + at + domain.replace(".", dot), True
+        # The word before the address isn't a mailbox: "write at example.com" names a place.
+        word = re.search(r"([A-Za-z]+)\W+$", text[max(0, span.start - 30):span.start])
+        if word:
+            yield f"{word[1]} at {domain}", False
+    elif span.kind == "phone":
+        national = re.sub(r"^\+[0-9]+[^0-9(]*", "", value)
+        yield from ((form, True) for form in (value[1:], national, *(sep.join(re.findall("[0-9]+", national)) for sep in " .-")))
+    elif span.kind == "card":
+        yield f"{value} {value}", True
+
+
+def labelled_candidates(text: str) -> list[tuple[str, str, list[float], float]]:
+    """Candidates whose label is certain: kind, value, features and 1 for personal data or 0.
+
+    Positive ones are the text's exact finds, rewritten into looser forms in
+    their place. Negative ones are refuted by what they are: numbers that fail
+    the card check sum, dates, serial numbers, series of numbers, sentence ends.
+    Candidates that nothing confirms or refutes are left out.
+    """
+    exact, rows = exact_spans(text), []
+    for e in exact:
+        before, after = text[max(0, e.start - 40):e.start], text[e.end:e.end + 20]
+        if e.kind == "email":  # ending a sentence here shows that the next word isn't part of the domain
+            after = ". " + after.lstrip(" .")
+        for form, private in _looser_forms(text, e):
+            changed, start, end = before + form + after, len(before), len(before) + len(form)
+            for s in loose_spans(changed):
+                if s.kind == e.kind and s.start < end and start < s.end:
+                    # A phone number may lack its country code, and of two cards each is one.
+                    whole = (s.start, s.end) == (start, end) or s.kind == "phone" and s.end == end and s.start < start + 4 or s.kind == "card"
+                    rows.append((s.kind, changed[s.start:s.end], features(changed, s), float(private and whole)))
+    for s in loose_spans(text):
+        other = [e.kind for e in exact if e.start < s.end and s.start < e.end]
+        if s.kind in other:
+            continue
+        value = text[s.start:s.end]
+        refuted = _refuted(text, s) or (bool(_SENTENCE_END.search(value)) if s.kind == "email" else s.kind == "phone" and (bool(other) or _beside_number(text, s)))
+        if refuted:
+            rows.append((s.kind, value, features(text, s), 0.0))
+    return rows
 
 
 class BoostedTrees:
@@ -138,14 +218,10 @@ def _read_tree(lines: Iterator[str]):
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """Labelled candidates: 1 where an exact span of the kind overlaps, else 0."""
+    """The labelled candidates of all texts."""
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                if text:
-                    found, exact = loose_spans(text), exact_spans(text)
-                    rows += [(s.kind, text[s.start:s.end], features(text, s), float(_exact_kind(text, s, exact))) for s in {*found, *exact}]
+            rows = [row for text in batch.column(0).to_pylist() if text for row in labelled_candidates(text)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.string()),
                                               pa.array([r[2] for r in rows], pa.list_(pa.float64())), pa.array([r[3] for r in rows], pa.float64())],
                                              names=["kind", "value", "row", "label"])
@@ -182,7 +258,8 @@ def choose_spans(text: str, trees: BoostedTrees | None) -> tuple[list[Span], lis
     exact = exact_spans(text)
     chosen = list(exact)
     if trees:
-        scored = [(trees.score(features(text, s)), s) for s in loose_spans(text) if not any(e.start < s.end and s.start < e.end for e in exact)]
+        scored = [(trees.score(features(text, s)), s) for s in loose_spans(text)
+                  if not _refuted(text, s) and not any(e.start < s.end and s.start < e.end for e in exact)]
         for score, span in sorted(scored, key=lambda x: (-x[0], _order(x[1]))):
             if score >= trees.thresholds[span.kind] and not any(c.start < span.end and span.start < c.end for c in chosen):
                 chosen.append(span)

@@ -50,6 +50,17 @@ def test_trees_keep_exact_spans_and_add_alike_ones(spark):
     assert choose_spans("release 2.34.567 of 2019", trees)[1] == []
 
 
+def test_trees_add_personal_data_in_looser_forms(spark):
+    trees = learn_trees(made_up_docs(spark))
+    # Invented addresses and numbers.
+    for text, value in [("call (212) 555-0100 now", "(212) 555-0100"), ("call 212-555-0100 now", "212-555-0100"),
+                        ("write to jane (at) example.com today", "jane (at) example.com"), ("write to jane[at]example[dot]org. Then wait", "jane[at]example[dot]org")]:
+        exact, spans = choose_spans(text, trees)
+        assert exact == [] and [text[s.start:s.end] for s in spans] == [value]
+    for text in ["we looked at it. Then we left", "built on 2019-05-12 at noon", "serial 123 456 7890 1234 end", "write at example.com today"]:
+        assert choose_spans(text, trees)[1] == []
+
+
 def test_redaction(spark):
     docs = odd_docs(spark, ["a b@c.de f", None, "", "1.2.3.4 and +12 345 678 901"]).withColumnRenamed("source", "spans")
     got = {r["row"]["doc_id"]: r["redacted"] for r in find_personal_data(docs).collect()}
