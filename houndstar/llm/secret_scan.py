@@ -1,4 +1,4 @@
-"""Secrets in texts: a wide pattern proposes strings, a random forest removes false findings."""
+"""Secrets in texts: wide patterns propose strings, a random forest removes false findings."""
 
 from __future__ import annotations
 
@@ -13,13 +13,24 @@ from houndstar.session import freeze
 #: Sixteen or more characters of keys and digests in a row, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 #: Key formats that providers publish.
-PROVIDER = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})$"
+PROVIDER = (r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}"
+            r"|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])")
 #: Text before a value that something is assigned to a name for secrets.
 ASSIGNED = r"(?i)(key|token|secret|passw(or)?d|pwd|auth|credentials?)[\"']?\s*(=|:|:=|=>)\s*[\"']?$"
 
+_NAME = r"(?i:key|token|secret|passwd|password|pwd|auth|credentials?)[\"']?\s{0,20}(?:=>|:=|=|:)\s{0,20}"
+#: Any value assigned to a name for secrets: up to the closing quote, or without quotes up to white space. The first two
+#: conditions only spare most places the search for a name.
+ASSIGNED_VALUE = (r"(?<=[=:>\s\"'])(?<=[=:>]\s{0,20}[\"']?)"
+                  rf"(?:(?<={_NAME}\")[^\"\n]+(?=\")|(?<={_NAME}')[^'\n]+(?=')|(?<={_NAME}[\"']?)[^\s\"'=:>](?:\S*[^\s\"',;.)\]}}])?)")
+_PROPOSED = f"{PROVIDER}|{ASSIGNED_VALUE}|{CANDIDATE}"
+#: Unquoted values that stand for something else: constants, types, variables and calls.
+REFERENCE = r"(?i)^(none|null|nil|true|false|undefined|str|string|bytes|int)$|^[$<{%]|[\w.]\("
+
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 300
-FEATURES = ("length", "digits", "capitals", "transitions", "symbols", "covered", "in_path", "assigned", "quoted", "named_nearby", "hex_only")
+FEATURES = ("length", "digits", "capitals", "transitions", "symbols", "covered", "in_path", "assigned", "quoted", "named_nearby", "hex_only",
+            "reference", "in_sentence")
 
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -29,9 +40,9 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``after`` (up to 60 characters each). Texts that are null or hold no
     candidate give no row.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).filter(F.col("text").rlike("[0-9]"))
-    found = texts.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"),
-                         F.split("text", CANDIDATE, -1).alias("gaps")).filter(F.size("values") > 0)
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    found = texts.select("doc_id", F.regexp_extract_all("text", F.lit(_PROPOSED), F.lit(0)).alias("values"),
+                         F.split("text", _PROPOSED, -1).alias("gaps")).filter(F.size("values") > 0)
     lengths = lambda c: F.transform(c, lambda x: F.length(x).cast("long"))
     found = found.withColumn("steps", F.zip_with(lengths("gaps"), lengths("values"), lambda g, v: F.struct(g.alias("g"), v.alias("v"))))
     # Where each value starts: the running length of the gaps and values before it.
@@ -48,6 +59,11 @@ def _share(pattern: str) -> Column:
     return F.regexp_count("value", F.lit(pattern)) / F.length("value")
 
 
+def _in_sentence() -> Column:
+    """Whether a colon and an ordinary word go on as a sentence, as in "the key: patience and time"."""
+    return F.col("before").rlike(r":\s*$") & F.col("value").rlike("^[A-Za-z]+$") & F.col("after").rlike(r"^,?\s+[a-z]+\b")
+
+
 def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     """Length, character classes and transitions, dictionary coverage, path and neighbouring words."""
     known = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
@@ -64,6 +80,8 @@ def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "quoted": flag(F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")),
         "named_nearby": flag(F.concat("before", "after").rlike(r"(?i)key|token|secret|passw|pwd|auth|credential")),
         "hex_only": flag(F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$")),
+        "reference": flag(~F.col("before").rlike("[\"']$") & F.col("value").rlike(REFERENCE)),
+        "in_sentence": flag(_in_sentence()),
     }
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates.withColumns(values))
 
@@ -72,11 +90,14 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     """Label the findings whose form settles them: 1 for secrets, 0 for false findings; leave out the rest.
 
     Provider formats and values assigned to a name for secrets are secrets.
-    Numbers, repeated characters and placeholders are not.
+    Other numbers, repeated characters, placeholders, references and words of a
+    sentence are not. An unquoted number after such a name can be either.
     """
-    value = F.col("value")
-    false = value.rlike(r"^[0-9_+/=-]+$") | value.rlike(r"(.)\1{7}") | value.rlike("(?i)example|placeholder|changeme|xxxx")
-    true = value.rlike(PROVIDER) | F.col("before").rlike(ASSIGNED)
+    value, assigned, quoted = F.col("value"), F.col("before").rlike(ASSIGNED), F.col("before").rlike("[\"']$")
+    number = value.rlike(r"^[0-9_+/=-]+$")
+    false = ((number & ~assigned) | value.rlike(r"(.)\1{7}") | value.rlike("(?i)example|placeholder|changeme|xxxx")
+             | (~quoted & value.rlike(REFERENCE)) | _in_sentence())
+    true = value.rlike(PROVIDER) | (assigned & (quoted | ~number))
     return candidates.withColumn("label", F.when(false, 0.0).when(true, 1.0)).filter("label IS NOT NULL")
 
 
@@ -102,7 +123,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_column:
     ``labelled`` holds judged findings (``value``, ``before``, ``after``,
     ``label``). Without it, findings of the texts themselves whose form settles
     them serve; at most ``TRAINING_FINDINGS`` of them, in order of a hash, train
-    the forest. All texts are scanned. Returns one row per secret: ``doc_id``,
+    the forest. All texts are scanned, and published key formats are kept
+    whatever their score. Returns one row per secret: ``doc_id``,
     ``start``, ``length``, ``value``, ``known_format`` and ``score``. Without
     examples of both kinds nothing is removed and ``score`` is null.
     """
@@ -116,6 +138,6 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_column:
         scored = candidates.withColumn("score", F.lit(None).cast("double"))
     else:
         scored = forest.transform(add_features(candidates, dictionary)).withColumn("score", vector_to_array("probability")[1])
-        scored = scored.filter(F.col("score") >= threshold)
+        scored = scored.filter((F.col("score") >= threshold) | F.col("value").rlike(PROVIDER))
     return scored.select("doc_id", "start", F.length("value").alias("length"), "value",
                          F.col("value").rlike(PROVIDER).alias("known_format"), "score")
