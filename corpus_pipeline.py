@@ -18,7 +18,7 @@ from houndstar.sources.tables import read_table, scratch_path
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the prose policy rejects."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, "prose-2")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

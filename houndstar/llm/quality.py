@@ -16,6 +16,24 @@ from pyspark.sql import functions as F
 _SPACE = r"[\x20\x09-\x0D]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
+#: Abuse in English, German, French and Spanish: names that demean a person, and words of contempt. Many have harmless
+#: uses too, so a rule on them should ask for several. Words that only name a group, a body part or an act are left out.
+ABUSE = tuple("""
+arsehole asshole bastard bitch clown cretin cunt degenerate dickhead dimwit douchebag dumbass fool fuckwit halfwit idiot imbecile jerk
+loser lowlife moron nitwit prick retard scum scumbag slut twat vermin wanker whore
+contemptible despicable disgusting dumb filth garbage pathetic repulsive stupid trash vile worthless
+abschaum arschloch depp dummkopf hurensohn missgeburt schlampe schwachkopf trottel versager vollidiot wichser
+abruti bouffon connard connasse crétin débile enculé imbécile minable ordure salaud salope
+cabrón escoria estúpida estúpido gilipollas idiota imbécil payaso pendejo puta
+""".split())
+
+
+def _word_pattern(words: tuple[str, ...]) -> str:
+    """Whole words, plural or not, branching on the first letter so that most words of a text fail at once."""
+    branches = [f"{first}(?:{'|'.join(w[1:] for w in sorted(words) if w[0] == first)})" for first in sorted({w[0] for w in words})]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(branches)})(?:e?[sn])?(?![\p{{L}}\p{{N}}])"
+
+
 #: Rules in the order of their bits. Each gets the struct of measurements and says whether the document fails.
 RULES: dict[str, Callable[[Column], Column]] = {
     "few_words": lambda m: m.n_words < 50,
@@ -25,12 +43,14 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": lambda m: 10 * m.n_dup_lines > 3 * m.n_lines,
     "short_words": lambda m: m.word_chars < 2 * m.n_words,
     "long_words": lambda m: m.word_chars > 20 * m.n_words,
+    "abuse": lambda m: (m.n_abuse > 1) & (200 * m.n_abuse > m.n_words),
 }
 
-#: The rules that each policy version applies.
+#: The rules that each policy version applies. A published version keeps its rules.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_words"),
-    "prose-1": tuple(RULES),
+    "prose-1": ("few_words", "repeated_words", "symbols", "exclamations", "repeated_lines", "short_words", "long_words"),
+    "prose-2": ("few_words", "repeated_words", "symbols", "exclamations", "repeated_lines", "short_words", "long_words", "abuse"),
 }
 
 
@@ -64,6 +84,7 @@ def _measure(docs: DataFrame, text: Column) -> DataFrame:
         count(F.when(F.col("ordered").isNotNull(), F.size(covered))).alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         count(F.regexp_count("text", F.lit("!"))).alias("n_exclamations"),
+        count(F.regexp_count(F.lower("text"), F.lit(_word_pattern(ABUSE)))).alias("n_abuse"),
     ))).alias("m"))
 
 

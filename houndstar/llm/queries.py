@@ -26,7 +26,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = quality.rule_ledger(read_table(spark, data_dir, "documents"))
     return ledger.select(
         "row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
-        (~quality.passes("base")).alias("base_failed"), quality.passes("prose-1").alias("kept"), "failures")
+        (~quality.passes("base")).alias("base_failed"), quality.passes("prose-2").alias("kept"), "failures")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from houndstar.llm.quality import RULES, ablation, keep_good, passes, policy_mask, rule_ledger
+from houndstar.llm.quality import POLICIES, RULES, ablation, keep_good, passes, policy_mask, rule_ledger
 from tests.llm.helpers import empty_docs, odd_docs, sample_docs
 
 
@@ -33,11 +33,12 @@ def test_measurements_equal_a_plain_count(spark, data_root, source):
 def test_policies_and_ablation_agree_with_the_ledger(spark, data_root):
     ledger = rule_ledger(sample_docs(spark, data_root, "sf0.01")).select("failures").cache()
     failures = [r.failures for r in ledger.collect()]
-    mask = policy_mask("prose-1")
-    assert ledger.filter(passes("prose-1")).count() == sum(f & mask == 0 for f in failures)
-    for r in ablation(ledger, "prose-1").collect():
-        bit = 1 << list(RULES).index(r.rule)
-        assert (r.rejected, r.rejected_alone) == (sum(bool(f & bit) for f in failures), sum(f == bit for f in failures))
+    for policy in POLICIES:
+        mask = policy_mask(policy)
+        assert ledger.filter(passes(policy)).count() == sum(f & mask == 0 for f in failures)
+        for r in ablation(ledger, policy).collect():
+            bit = 1 << list(RULES).index(r.rule)
+            assert (r.rejected, r.rejected_alone) == (sum(bool(f & bit) for f in failures), sum(f & mask == bit for f in failures))
 
 
 def test_good_prose_stays_and_junk_goes(spark, data_root):
@@ -51,6 +52,14 @@ def test_good_prose_stays_and_junk_goes(spark, data_root):
     assert shares[1] > 0.97 and shares[0] < 0.05
 
 
+def test_abusive_texts_go_and_single_strong_words_stay(spark):
+    # Invented texts.
+    plain = " ".join(f"word{i}" for i in range(80))
+    docs = odd_docs(spark, [plain + " You idiot, you are SCUM!", plain + " what a stupid mistake", plain + " trashcan idiotic", plain])
+    assert {r.doc_id for r in keep_good(docs, "prose-2").collect()} == {1, 2, 3}
+    assert keep_good(docs, "prose-1").count() == 4
+
+
 def test_kept_documents_have_their_columns(spark):
     docs = odd_docs(spark)
     assert keep_good(docs).schema == docs.schema
