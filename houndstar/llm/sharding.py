@@ -20,23 +20,50 @@ from houndstar.session import ship_package
 BLOCK_ROWS = 2_000
 #: Blocks and cells at most; beyond, they get larger instead. Bounds what is sent to the tasks to 0.5 MB.
 MOST_BLOCKS = 65_536
-#: numpy draws hypergeometric counts exactly from populations below this size.
+#: numpy draws hypergeometric counts only from populations below this size.
 _EXACT = 10**9
 
 
+def _log_poisson(x: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """Log probability of counts under the Poisson law, without the cancellation of large factorials."""
+    few = np.minimum(x, 15).astype(int)
+    direct = few * np.log(mean) - mean - np.log(np.cumprod(np.r_[1.0, 1:16]))[few]
+    big, off = np.maximum(x, 16.0), (np.maximum(x, 16.0) - mean) / mean
+    stirling = 1 / (12 * big) - 1 / (360 * big**3) + 1 / (1260 * big**5)
+    return np.where(x < 16, direct, -mean * ((1 + off) * np.log1p(off) - off) - np.log(2 * np.pi * big) / 2 - stirling)
+
+
+def _draw_large(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Hypergeometric counts from populations of any size.
+
+    If every row is taken independently with one probability, the good ones
+    among them follow this law given that ``taken`` are taken in all. So the
+    count of the smaller part is drawn from its binomial law and accepted in
+    proportion to the probability that the larger part gives the rest.
+    """
+    less, more, total = np.minimum(good, bad), np.maximum(good, bad), good + bad
+    out = np.where(taken == total, less, 0)
+    left = np.flatnonzero((less > 0) & (taken > 0) & (taken < total))
+    while len(left):
+        n, m, share = more[left], taken[left], taken[left] / total[left]
+        weight = lambda x: _log_poisson(x, n * share) + _log_poisson(n - x, n * (1 - share))
+        drawn = rng.binomial(less[left], share)
+        rest, likeliest = m - drawn, np.minimum(np.floor((n + 1) * share).astype(np.int64), n)
+        possible = (rest >= 0) & (rest <= n)
+        accepted = possible & (np.log1p(-rng.random(len(left))) <= weight(np.clip(rest, 0, n)) - weight(likeliest))
+        out[left[accepted]] = drawn[accepted]
+        left = left[~accepted]
+    return np.where(good <= bad, out, taken - out)
+
+
 def _draw(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, taken: np.ndarray) -> np.ndarray:
     """Of ``taken`` rows from ``good + bad``, how many are good; element by element."""
-    total = good + bad
-    small = total < _EXACT
+    small = good + bad < _EXACT
     out = np.zeros(len(good), np.int64)
     if small.any():
         out[small] = rng.hypergeometric(good[small], bad[small], taken[small])
     if not small.all():
-        # Larger populations: the normal limit, whose error is below one part in ten thousand there.
-        g, n, m = (x[~small].astype(float) for x in (good, total, taken))
-        spread = np.sqrt(np.maximum(m * (g / n) * (1 - g / n) * (n - m) / (n - 1), 0))
-        low, high = np.maximum(0, m - (n - g)), np.minimum(g, m)
-        out[~small] = np.clip(np.rint(rng.normal(m * g / n, spread)), low, high).astype(np.int64)
+        out[~small] = _draw_large(rng, good[~small], bad[~small], taken[~small])
     return out
 
 

@@ -26,6 +26,13 @@ def test_counts_of_huge_populations_stay_exact():
     assert counts.sum() == 10**9 and (counts <= capacity).all()
 
 
+def test_few_rows_of_a_huge_population_follow_the_law():
+    capacity = np.array([5 * 10**8, 15 * 10**8])
+    drawn = [split_counts(np.random.default_rng(i), capacity, 3)[0] for i in range(20_000)]
+    # Of so many rows, three are as good as independent.
+    assert np.allclose(np.bincount(drawn, minlength=4) / len(drawn), [27 / 64, 27 / 64, 9 / 64, 1 / 64], atol=0.015)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 8])
 def test_every_row_lands_once_in_gapless_slots(spark, shards):
     docs = odd_docs(spark, [f"text {i % 50}" for i in range(501)]).withColumnRenamed("source", "shard")
