@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houndstar.llm import (bpe, decontamination, markov_model, ngram_join, personal_data as private, quality, secret_scan, sharding, suffix_dedup,
+from houndstar.llm import (bpe, chat_format, decontamination, hard_negatives, lexical_search, markov_model, ngram_join, personal_data as private, quality, secret_scan, sharding, suffix_dedup,
                            token_counts)
 from houndstar.sources.tables import read_table
 
@@ -83,3 +83,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("row.doc_id", *[count(kind) for kind in private.KINDS], F.sha2(joined("exact"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Turns and learned text of every conversation, read back from its formatted text."""
+    back = chat_format.read_conversations(chat_format.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of a table of labelled vectors."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
