@@ -8,11 +8,6 @@ import os
 
 import duckdb
 
-TABLES = [
-    "breed_raw", "breed_payloads", "load_log", "check_results", "run_log", "alert_policies", "trait_weights",
-]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -20,10 +15,8 @@ def data_root() -> str:
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
