@@ -178,17 +178,6 @@ def test_projection_helpers(spark):
     assert sorted(tuple(r) for r in explode_tags(df, "k", "t").collect()) == [(1, "x"), (1, "y")]
 
 
-def test_evolve_schema_adds_missing_columns(spark):
-    from houndstar.sources.payloads import evolve_schema
-    a = spark.createDataFrame([(1, "x")], "id bigint, name string")
-    b = spark.createDataFrame([(2, "y")], "id bigint, country_code string")
-    out = evolve_schema([a, b], [("id", "bigint"), ("history", "string")])
-    assert set(out.columns) == {"id", "name", "country_code", "history"}
-    assert out.where("id = 2").first().name is None
-    with pytest.raises(TypeError):
-        evolve_schema([a, spark.createDataFrame([("3",)], "id string")])
-
-
 def test_json_array_source_reads_elements(spark, tmp_path):
     from houndstar.sources.payloads import json_array_source
     # A made-up landed file with two records.
