@@ -1,16 +1,17 @@
-"""A Parquet table replaced by whole versions, with a commit log.
+"""Parquet tables that jobs running again and again keep current.
 
-Each write goes to its own folder ``v=<version>`` and becomes visible only
+:class:`VersionedTable` is replaced by whole versions, with a commit log. Each write goes to its own folder ``v=<version>`` and becomes visible only
 when its version is appended to the ``_commits`` log, so readers never see a
 half-written table and a retried write of the same version simply replaces
-the uncommitted folder. Used for state that streaming micro-batches and
-incremental runs must update exactly once.
+the uncommitted folder. :class:`ChangedRows` takes the changed rows of a
+stream's micro-batches.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,20 +64,6 @@ class VersionedTable:
         self.spark.createDataFrame([(int(version),)], "version bigint").write.mode("append").parquet(self.commits)
 
 
-def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``updates``, plus ``updates``.
-
-    Keys compare NULL-safely, so a NULL key is one key.
-    """
-    cond = None
-    u = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
-    for k in keys:
-        c = current[k].eqNullSafe(u[f"__u_{k}"])
-        cond = c if cond is None else cond & c
-    kept = current.join(u, cond, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
 class AppendLog:
     """Rows appended once per micro-batch, in one folder per batch, with a commit log.
 
@@ -115,47 +102,30 @@ class AppendLog:
             self.commits.commits)
 
 
-class PartitionedUpsert:
-    """A Parquet table partitioned by one column, upserted partition by partition.
-
-    Each upsert rewrites only the partitions its rows fall in. Updates must
-    carry whole current values per key (not increments), so applying the same
-    updates again, as a retried micro-batch does, gives the same table.
+class ChangedRows:
+    """A table of which each micro-batch writes only the rows that it changed, to a folder of its own.
 
-    The new content of those partitions is committed beside the table before
-    they are replaced. Whoever uses the table next finishes a replacement that
-    was interrupted, so no row is lost with a half-replaced partition.
+    Changed rows carry whole current values, as Spark's state gives them in
+    update mode. A batch that runs again replaces its own folder. Readers take
+    the newest row of each key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition = partition
-        self.pending = VersionedTable(spark, path.rstrip("/") + "-pending", schema)
-        self.applied = VersionedTable(spark, path.rstrip("/") + "-applied", schema)
-
-    def _apply_pending(self) -> None:
-        version = self.pending.current_version()
-        if version is None or self.applied.already_committed(version):
-            return
-        # One task per partition value writes it, so each rewritten partition is one file.
-        (self.pending.current().repartition(self.partition).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path))
-        self.applied.record(version)
-
-    def rows(self) -> DataFrame:
-        self._apply_pending()
+        self.keys = keys
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+
+    def current(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], self.schema)
             raise
-
-    def upsert(self, updates: DataFrame, keys: list[str]) -> None:
-        touched = updates.select(self.partition).distinct()
-        current = self.rows().join(touched, self.partition, "left_semi")
-        merged = upsert(current, updates.select(*current.columns), keys)
-        self.pending.commit(merged, (self.pending.current_version() or 0) + 1)
-        self._apply_pending()
+        columns = [c for c in rows.columns if c != "batch_id"]
+        newest = rows.groupBy(*[F.col(k).alias(f"__{k}") for k in self.keys]).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+        return newest.select("row.*")

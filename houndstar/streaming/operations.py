@@ -2,8 +2,8 @@
 
 Check results: repeated results are dropped by (invocation id, check id) in
 the state store, so a repeat in a later micro-batch never counts twice; the
-per-run aggregate is kept in state and changed runs are upserted into a table
-partitioned by a hash bucket of the run, rewriting only the touched buckets.
+per-run aggregate is kept in state, and each micro-batch writes the summaries
+of the runs that it changed.
 
 Alerts: each micro-batch matches new run-log records against the policies
 (a fixed lookup), drops records already matched (by insert id, also across
@@ -25,16 +25,13 @@ from houndstar.session import checkpoint_dir
 from houndstar.sources.tables import read_table, scratch_path
 from houndstar.operators.sequence import with_previous
 from houndstar.session import freeze
-from houndstar.sources.versioned import AppendLog, PartitionedUpsert, VersionedTable
+from houndstar.sources.versioned import AppendLog, ChangedRows, VersionedTable
 from houndstar.streaming.common import run_available, table_stream
 
 SUMMARY_SCHEMA = (
     "invocation_id string, target string, finished_at timestamp, total bigint, passed bigint, failed bigint, "
     "warnings bigint, other bigint, failed_checks array<string>, warned_checks array<string>, severity string"
 )
-SUMMARY_TABLE_SCHEMA = SUMMARY_SCHEMA + ", bucket int"
-# Hash buckets of the summary table; a micro-batch rewrites the buckets of the runs it changed.
-SUMMARY_BUCKETS = 256
 MATCH_SCHEMA = "insert_id string, policy_name string, logged_at timestamp, rate_limit_s bigint"
 NOTIFICATION_SCHEMA = "policy_name string, insert_id string, logged_at timestamp, suppressed bigint"
 ANCHOR_SCHEMA = "policy_name string, logged_at timestamp, insert_id string"
@@ -46,14 +43,13 @@ def _writer(df: DataFrame, mode: str, each_batch, checkpoint: str, available_now
     return w.start()
 
 
-def summary_bucket() -> F.Column:
-    """Partition of a run's summary: a hash bucket of its invocation id."""
-    return F.pmod(F.xxhash64("invocation_id"), F.lit(SUMMARY_BUCKETS)).cast("int")
+def check_summaries_table(spark: SparkSession, path: str) -> ChangedRows:
+    return ChangedRows(spark, path, SUMMARY_SCHEMA, ["invocation_id"])
 
 
-def check_summaries_stream(results: DataFrame, table: PartitionedUpsert, checkpoint: str,
+def check_summaries_stream(results: DataFrame, table: ChangedRows, checkpoint: str,
                            available_now: bool = True):
-    """Per-run summaries kept in state; each micro-batch rewrites only the buckets of runs it changed."""
+    """Per-run summaries kept in state; each micro-batch writes those of the runs it changed."""
     uid, status = F.col("unique_id"), F.col("status")
     runs = results.dropDuplicates(["invocation_id", "unique_id"]).groupBy("invocation_id").agg(
         F.max("target").alias("target"),
@@ -73,7 +69,7 @@ def check_summaries_stream(results: DataFrame, table: PartitionedUpsert, checkpo
             (F.col("total") - F.col("passed") - failed - warnings).cast("bigint").alias("other"),
             F.array_sort("failed_checks").alias("failed_checks"), F.array_sort("warned_checks").alias("warned_checks"),
             F.when(failed > 0, "ERROR").when(warnings > 0, "WARNING").otherwise("INFO").alias("severity"))
-        table.upsert(changed.withColumn("bucket", summary_bucket()), ["invocation_id"])
+        table.write(changed, batch_id)
 
     return _writer(runs, "update", each_batch, checkpoint, available_now)
 
@@ -81,10 +77,10 @@ def check_summaries_stream(results: DataFrame, table: PartitionedUpsert, checkpo
 def streaming_check_summaries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per check run summaries maintained by a stream over check_results."""
     base = root or scratch_path(checkpoint_dir(spark), "stream-check-summaries")
-    table = PartitionedUpsert(spark, os.path.join(base, "summaries"), SUMMARY_TABLE_SCHEMA, "bucket")
+    table = check_summaries_table(spark, os.path.join(base, "summaries"))
     run_available(check_summaries_stream(table_stream(spark, data_dir, "check_results"), table,
                                          os.path.join(base, "checkpoint")))
-    return table.rows().drop("bucket")
+    return table.current()
 
 
 class AlertStore:

@@ -9,9 +9,8 @@ import pytest
 
 from houndstar.plans import ingest, operations, star
 from houndstar.plans.audits import profile_loads
-from houndstar.sources.versioned import PartitionedUpsert, VersionedTable
+from houndstar.sources.versioned import ChangedRows
 from houndstar.streaming import common, operations as s_ops, payloads as s_pay, raw as s_raw
-from houndstar.plans.incremental import STAGING_SCHEMA
 from tests.compare import normalise
 
 N_FILES = 6
@@ -49,7 +48,7 @@ def _run_in_two_halves(spark, data_dir, name, scratch_dir, start, order=None, sh
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streaming_latest_breeds_equals_staging(spark, data_root, scale, scratch_dir):
     data_dir = os.path.join(data_root, scale)
-    table = VersionedTable(spark, os.path.join(scratch_dir, "stg"), STAGING_SCHEMA)
+    table = s_raw.latest_breeds_table(spark, os.path.join(scratch_dir, "stg"))
     _run_in_two_halves(spark, data_dir, "breed_raw", scratch_dir,
                        lambda src, ck: s_raw.latest_breeds_stream(src, table, ck))
     assert normalise(table.current().collect()) == normalise(star.stg_breeds(spark, data_dir).collect())
@@ -58,10 +57,10 @@ def test_streaming_latest_breeds_equals_staging(spark, data_root, scale, scratch
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streaming_load_counts_equal_profile(spark, data_root, scale, scratch_dir):
     data_dir = os.path.join(data_root, scale)
-    table = PartitionedUpsert(spark, os.path.join(scratch_dir, "counts"), s_raw.LOAD_ID_COUNTS_SCHEMA, "load_id")
+    table = s_raw.load_counts_table(spark, os.path.join(scratch_dir, "counts"))
     _run_in_two_halves(spark, data_dir, "breed_raw", scratch_dir,
                        lambda src, ck: s_raw.load_counts_stream(src, table, ck))
-    got = s_raw.per_load(table.rows())
+    got = s_raw.per_load(table.current())
     want = profile_loads(star.raw_table(spark, data_dir)).drop("is_latest")
     assert normalise(got.collect()) == normalise(want.collect())
 
@@ -69,11 +68,11 @@ def test_streaming_load_counts_equal_profile(spark, data_root, scale, scratch_di
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streaming_check_summaries_equal_batch(spark, data_root, scale, scratch_dir):
     data_dir = os.path.join(data_root, scale)
-    table = PartitionedUpsert(spark, os.path.join(scratch_dir, "summaries"), s_ops.SUMMARY_TABLE_SCHEMA, "bucket")
+    table = s_ops.check_summaries_table(spark, os.path.join(scratch_dir, "summaries"))
     _run_in_two_halves(spark, data_dir, "check_results", scratch_dir,
                        lambda src, ck: s_ops.check_summaries_stream(src, table, ck))
     want = operations.summarize_check_results(spark, data_dir)
-    assert normalise(table.rows().select(*want.columns).collect()) == normalise(want.collect())
+    assert normalise(table.current().select(*want.columns).collect()) == normalise(want.collect())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -126,14 +125,12 @@ def test_streaming_alerts_with_records_out_of_order(spark, data_root, seed, scra
     assert normalise(store.notifications.current().collect()) == normalise(want.collect())
 
 
-def test_interrupted_partition_upsert_is_finished_by_the_next_reader(spark, scratch_dir):
-    table = PartitionedUpsert(spark, os.path.join(scratch_dir, "t"), "k string, n bigint, part string", "part")
-    schema = "k string, n bigint, part string"
-    table.upsert(spark.createDataFrame([("a", 1, "x"), ("b", 1, "x"), ("c", 1, "y")], schema), ["k"])
-    # A job stopped after it removed partition x of the table and before it moved the new one in.
-    table.pending.commit(spark.createDataFrame([("a", 2, "x"), ("b", 1, "x")], schema), 2)
-    spark.createDataFrame([("gone", 0, "x")], schema).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table.path)
-    assert sorted((r.k, r.n) for r in table.rows().collect()) == [("a", 2), ("b", 1), ("c", 1)]
-    table.upsert(spark.createDataFrame([("a", 2, "x")], schema), ["k"])
-    assert sorted((r.k, r.n) for r in table.rows().collect()) == [("a", 2), ("b", 1), ("c", 1)]
+def test_a_batch_that_runs_again_replaces_what_it_wrote(spark, scratch_dir):
+    table = ChangedRows(spark, os.path.join(scratch_dir, "t"), "k string, n bigint", ["k"])
+    rows = lambda *r: spark.createDataFrame(r, "k string, n bigint")
+    assert table.current().count() == 0
+    table.write(rows(("a", 1), (None, 1), ("c", None)), 0)
+    table.write(rows(("a", 7)), 1)  # stopped before it wrote all of its rows
+    table.write(rows(("a", 2), (None, 5)), 1)
+    table.write(rows(("d", 1)).limit(0), 10)
+    assert sorted(((r.k or "", r.n) for r in table.current().collect()), key=str) == [("", 5), ("a", 2), ("c", None)]
