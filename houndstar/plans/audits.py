@@ -8,9 +8,10 @@ often than the others).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from houndstar.functions.time import utc_date
 from houndstar.functions.text import blank_to_null, split_items, strip_unicode
 from houndstar.operators.sequence import with_last_marked, with_previous
 from houndstar.operators.scoring import lexicon_table_score
@@ -85,6 +86,24 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     return g.where(F.col("copies") > 1).select("_dlt_id", "_dlt_load_id", "id", "copies")
 
 
+def missed_ingest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of days (UTC) on which the daily ingest committed no load."""
+    covered = read_table(spark, data_dir, "load_log").where("status = 0").select(utc_date("inserted_at").alias("day")).distinct()
+    # One row per day, however many loads there are.
+    following = F.lead("day").over(Window.orderBy("day"))
+    gaps = covered.select("day", following.alias("next")).where(F.date_diff("next", "day") > 1)
+    return gaps.select(F.date_add("day", 1).alias("first_day"), F.date_sub("next", 1).alias("last_day"),
+                       (F.date_diff("next", "day") - 1).cast("bigint").alias("n_days"))
+
+
+MISSED_INGEST_DAYS = """
+WITH covered AS (SELECT DISTINCT inserted_at::DATE AS day FROM load_log WHERE status = 0),
+due AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM covered),
+missed AS (SELECT day, day - row_number() OVER (ORDER BY day)::INT AS gap FROM due WHERE day NOT IN (SELECT day FROM covered))
+SELECT min(day) AS first_day, max(day) AS last_day, count(*) AS n_days FROM missed GROUP BY gap
+"""
+
+
 def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows appended more than once to the raw table."""
     return repeated_rows(raw_table(spark, data_dir))

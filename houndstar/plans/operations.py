@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from houndstar.functions.time import utc_date, utc_month
 from houndstar.operators.dedup import latest_per_key
 from houndstar.operators.ratelimit import rate_limit
-from houndstar.operators.sequence import with_previous
+from houndstar.operators.sequence import with_last_marked, with_previous
 from houndstar.session import freeze
 from houndstar.sources.tables import read_table
 
@@ -138,6 +138,46 @@ def check_flakiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return flakiness(check_results(spark, data_dir))
 
 
+def failure_incidents(results: DataFrame) -> DataFrame:
+    """Per check and environment, each unbroken series of results that blocked publication.
+
+    A result belongs to the latest incident that began at or before it, so an
+    incident's end is the first of its results that doesn't block. Both scans
+    run in blocks of a day.
+    """
+    columns = ["target", "unique_id", "generated_at", "invocation_id"]
+    rows = freeze(unique_results(results).select(*columns, "failures", (~F.col("status").isin("pass", "warn")).alias("blocks"),
+                                                 F.to_date("generated_at").alias("__day")))
+    scan = (columns[:2], columns[2:], "__day")
+    begins = F.when(F.col("blocks") & ~F.coalesce("prev_blocks", F.lit(False)), F.struct("generated_at", "invocation_id"))
+    marked = with_last_marked(with_previous(rows, *scan, ["blocks"]), *scan, begins, "began").where("began IS NOT NULL")
+    blocks = F.col("blocks")
+    return marked.groupBy("target", "unique_id", "began").agg(
+        F.min(F.when(~blocks, F.col("generated_at"))).alias("resolved_at"), F.count_if(blocks).alias("n_results"),
+        F.max(F.when(blocks, F.col("failures"))).alias("max_failures")).select(
+            "target", "unique_id", F.col("began.invocation_id").alias("first_invocation_id"), F.col("began.generated_at").alias("started_at"),
+            "resolved_at", "n_results", "max_failures")
+
+
+def check_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken spell in which a check blocked publication in an environment."""
+    return failure_incidents(check_results(spark, data_dir))
+
+
+CHECK_FAILURE_INCIDENTS = """
+WITH results AS (
+  SELECT DISTINCT ON (invocation_id, unique_id) *, status NOT IN ('pass', 'warn') AS blocks FROM check_results
+), numbered AS (
+  SELECT *, row_number() OVER w AS n, lead(generated_at) OVER w AS next_at,
+         row_number() OVER w - row_number() OVER (PARTITION BY target, unique_id, blocks ORDER BY generated_at, invocation_id) AS island
+  FROM results WINDOW w AS (PARTITION BY target, unique_id ORDER BY generated_at, invocation_id)
+)
+SELECT target, unique_id, arg_min(invocation_id, n) AS first_invocation_id, arg_min(generated_at, n) AS started_at,
+       arg_max_null(next_at, n) AS resolved_at, count(*) AS n_results, max(failures) AS max_failures
+FROM numbered WHERE blocks GROUP BY target, unique_id, island
+"""
+
+
 def duration_percentiles(results: DataFrame) -> DataFrame:
     """Per check: exact result count and approximate median and 95th percentile time."""
     pct = F.percentile_approx("execution_time", [0.5, 0.95], PERCENTILE_ACCURACY)
