@@ -62,16 +62,21 @@ def test_dashboard_table_holds_all_breeds_and_prunes_by_both_measures(spark, dat
     bridge = {(r.breed_id, r.temperament) for r in star.dim_temperaments(spark, data_dir).collect() if r.breed_id is not None}
     rows = table.collect()
     assert {(r.breed_id, t) for r in rows for t in r.traits} == bridge and all(r.traits == sorted(set(r.traits)) for r in rows)
-    zone = {"weight_kg_avg": (10, 20), "life_span_years_avg": (10, 12)}
-    read = total = 0
-    for file in sorted(f for f in os.listdir(path) if f.endswith(".parquet")):
+    groups = []
+    for file in (f for f in os.listdir(path) if f.endswith(".parquet")):
         meta = pq.ParquetFile(os.path.join(path, file)).metadata
-        total += meta.num_rows
         for group in (meta.row_group(i) for i in range(meta.num_row_groups)):
-            stats = {group.column(i).path_in_schema: group.column(i).statistics for i in range(group.num_columns)}
-            if all(stats[c].has_min_max and stats[c].min <= high and stats[c].max >= low for c, (low, high) in zone.items()):
-                read += group.num_rows
-    assert total == len(rows) and (scale == "odd" or read < total / 2)
+            groups.append((group.num_rows, {group.column(i).path_in_schema: group.column(i).statistics for i in range(group.num_columns)}))
+    assert sum(n for n, _ in groups) == len(rows)
+
+    def rows_read(weight, years):
+        """Rows in the parts of the table whose statistics don't rule a filter out."""
+        asked = {"weight_kg_avg": (weight, weight + 5), "life_span_years_avg": (years, years + 1)}
+        hit = lambda stats: all(stats[c].has_min_max and stats[c].min <= high and stats[c].max >= low for c, (low, high) in asked.items())
+        return sum(n for n, stats in groups if hit(stats))
+
+    zones = [rows_read(weight, years) for weight in range(2, 40, 6) for years in range(7, 17, 2)]
+    assert max(zones) < len(rows) and (scale == "odd" or sum(zones) / len(zones) < 0.35 * len(rows))
 
 
 def test_catalog_counts_every_column(spark, sf001):
