@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +24,8 @@ PRECISION = 0.95
 
 _LOCAL_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Begins only at the first of a run of digits, so that long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -89,6 +91,29 @@ def exact_spans(text: str) -> list[Span]:
     return sorted(spans, key=_order)
 
 
+class _Cover:
+    """Places that spans take up, for quick tests whether another one meets them."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for span in sorted(spans, key=lambda s: s.start):
+            if self.ends and span.start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], span.end)
+            else:
+                self.starts.append(span.start)
+                self.ends.append(span.end)
+
+    def meets(self, span: Span) -> bool:
+        last = bisect_left(self.starts, span.end) - 1
+        return last >= 0 and self.ends[last] > span.start
+
+    def add(self, span: Span) -> None:
+        """Take in a span that meets none so far."""
+        at = bisect_left(self.starts, span.start)
+        self.starts.insert(at, span.start)
+        self.ends.insert(at, span.end)
+
+
 def _order(span: Span) -> tuple[int, int, int]:
     return span.start, KINDS.index(span.kind), span.end
 
@@ -96,7 +121,7 @@ def _order(span: Span) -> tuple[int, int, int]:
 def _loose_emails(text: str) -> Iterator[Span]:
     for at in _LOOSE_AT.finditer(text):
         start = at.start()
-        while start > max(0, at.start() - 64) and text[start - 1] in _LOCAL_LETTERS:
+        while start and text[start - 1] in _LOCAL_LETTERS:
             start -= 1
         if start < at.start():
             yield from {Span("email", start, m.end()) for domain in _LOOSE_DOMAINS if (m := domain.match(text, at.end()))}
@@ -179,8 +204,9 @@ def labelled_candidates(text: str) -> list[tuple[str, str, list[float], float]]:
                     # A phone number may lack its country code, and of two cards each is one.
                     whole = (s.start, s.end) == (start, end) or s.kind == "phone" and s.end == end and s.start < start + 4 or s.kind == "card"
                     rows.append((s.kind, changed[s.start:s.end], features(changed, s), float(private and whole)))
+    covers = {kind: _Cover([e for e in exact if e.kind == kind]) for kind in KINDS}
     for s in loose_spans(text):
-        other = [e.kind for e in exact if e.start < s.end and s.start < e.end]
+        other = [kind for kind, cover in covers.items() if cover.meets(s)]
         if s.kind in other:
             continue
         value = text[s.start:s.end]
@@ -258,11 +284,12 @@ def choose_spans(text: str, trees: BoostedTrees | None) -> tuple[list[Span], lis
     exact = exact_spans(text)
     chosen = list(exact)
     if trees:
-        scored = [(trees.score(features(text, s)), s) for s in loose_spans(text)
-                  if not _refuted(text, s) and not any(e.start < s.end and s.start < e.end for e in exact)]
+        taken = _Cover(exact)
+        scored = [(trees.score(features(text, s)), s) for s in loose_spans(text) if not taken.meets(s) and not _refuted(text, s)]
         for score, span in sorted(scored, key=lambda x: (-x[0], _order(x[1]))):
-            if score >= trees.thresholds[span.kind] and not any(c.start < span.end and span.start < c.end for c in chosen):
+            if score >= trees.thresholds[span.kind] and not taken.meets(span):
                 chosen.append(span)
+                taken.add(span)
     return exact, sorted(chosen, key=_order)
 
 

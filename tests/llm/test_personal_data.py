@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,6 +28,19 @@ def test_exact_spans_equal_a_plain_search(text):
     assert exact_spans(text) == plain_search(text)
 
 
+def test_long_texts_take_time_in_proportion(spark):
+    trees = learn_trees(made_up_docs(spark))
+    # Invented texts of a million characters and more that once took hours.
+    texts = ["7" * 1_000_000, "1." * 500_000, "1 " * 500_000, "+1(" * 400_000, "a" * 1_000_000 + "@", "a@b." * 300_000, "ann1@mail.example.com 212-555-0100 " * 30_000,
+             "x (at) " * 150_000, "n" * 100_000 + "7 (at) mail.example.com"]
+    for text in texts:
+        began = time.monotonic()
+        exact, spans = choose_spans(text, trees)
+        assert time.monotonic() - began < 60
+        assert set(exact) <= set(spans)
+    assert spans == [Span("email", 0, len(texts[-1]))]
+
+
 def test_card_check_sum():
     assert luhn("4539578763621486") and not luhn("4539578763621487")
 
