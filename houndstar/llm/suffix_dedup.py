@@ -1,5 +1,11 @@
 """Removal of passages that were seen before, byte for byte, anywhere in the corpus.
 
+Long repeats are settled first. Texts are cut into chunks of some hundred bytes
+at places that their content chooses, and all strings that begin in a chunk
+have been seen before if an equal chunk has. Copies of whole documents and of
+long stretches end there; the rest works only on strings that begin in new
+chunks.
+
 Every string of ``length`` bytes contains an anchor: the position of the least
 hash among the short strings in it. Equal strings have equal anchors, so a
 string can only be repeated where an anchor is. The surroundings of repeated
@@ -11,6 +17,7 @@ prefix of ``length`` bytes are repeats of each other. The earliest one stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -19,12 +26,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_128_digest
 
 from houndstar.llm.suffix_array import common_prefixes, suffix_array
 from houndstar.session import ship_package
 
 LENGTH = 100
 GRAM = 32
+#: Chunks end where an anchor of strings of this length is, about every half of it.
+CHUNK = 600
+#: Text whose anchors go to one task, on average.
+PART_BYTES = 64_000_000
 #: Bytes that one suffix array is built over, unless a single anchor has more around it.
 SHARD_BYTES = 1_500_000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -90,12 +102,52 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def chunks(data: bytes, length: int, gram: int, chunk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges that cover the starts of all strings of ``length`` bytes in a text; equal stretches are cut alike."""
+    last = len(data) - length + 1
+    if last <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cuts = anchors(np.frombuffer(data, np.uint8), chunk, gram)[0]
+    bounds = np.concatenate([[0], cuts[(cuts > 0) & (cuts < last)], [last]])
+    return bounds[:-1], bounds[1:]
+
+
+def _chunk_rows(length: int, gram: int, chunk: int):
+    """A digest of every chunk with all strings that begin in it."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, digests = [], []
+            for i, text in enumerate(batch.column(2).to_pylist()):
+                data = _bytes(text)
+                starts, stops = chunks(data, length, gram, chunk)
+                digests += [xxh3_128_digest(data[a:b + length - 1]) for a, b in zip(starts.tolist(), stops.tolist())]
+                rows.append((np.full(len(starts), i), starts, stops))
+            row, starts, stops = (np.concatenate([r[k] for r in rows]) for k in range(3)) if rows else [np.zeros(0, np.int64)] * 3
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            ids, marks = (batch.column(c).take(pa.array(row)) for c in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), ids, marks, pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
+                                             names=["high", "low", "id", "mark", "start", "stop"])
+
+    return emit
+
+
+def _in_new_chunks(places: np.ndarray, new: list[dict], reach: int) -> np.ndarray:
+    """Whether a string with its anchor at a place can begin in a new chunk: at most ``reach`` bytes before it."""
+    ranges = np.array(sorted((r["start"], r["stop"]) for r in new), np.int64)
+    after = np.searchsorted(ranges[:, 1], places - reach, side="right")
+    return (after < len(ranges)) & (ranges[np.minimum(after, len(ranges) - 1), 0] <= places)
+
+
 def _anchor_rows(length: int, gram: int, parts: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [anchors(np.frombuffer(_bytes(t), np.uint8), length, gram) for t in part.column(2).to_pylist()]
+                found = []
+                for text, new in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
+                    places, hashes = anchors(np.frombuffer(_bytes(text), np.uint8), length, gram)
+                    kept = _in_new_chunks(places, new, length - gram)
+                    found.append((places[kept], hashes[kept]))
                 counts = [len(p) for p, _ in found]
                 at, hashes = np.concatenate([p for p, _ in found]), np.concatenate([h for _, h in found])
                 row = np.repeat(np.arange(len(found)), counts)
@@ -234,24 +286,36 @@ def _resolve(length: int):
     return own
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's bytes without its repeated spans."""
-    for batch in batches:
-        spans, kept = [], []
-        for text, starts, stops in zip(*(batch.column(c).to_pylist() for c in (1, 2, 3))):
-            data = _bytes(text)
-            merged = merge_spans(np.array(starts or [], np.int64), np.array(stops or [], np.int64))
-            own = list(zip(*(m.tolist() for m in merged)))
-            spans.append([{"start": a, "stop": b} for a, b in own])
-            edges = [0, *(x for span in own for x in span), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        sizes = [len(_bytes(t)) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
-                                         names=["doc_id", "n_bytes", "removed", "kept"])
-
-
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def _old_chunks(n_bytes: int, new: list[dict], length: int) -> list[tuple[int, int]]:
+    """The bytes of all strings that don't begin in a new chunk."""
+    last = max(n_bytes - length + 1, 0)
+    edges = [0, *(x for r in sorted((r["start"], r["stop"]) for r in new) for x in r), last]
+    return [(a, b + length - 1) for a, b in zip(edges[::2], edges[1::2]) if a < b]
+
+
+def _cut(length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's bytes without its repeated spans."""
+        for batch in batches:
+            spans, kept, sizes = [], [], []
+            for text, new, starts, stops in zip(*(batch.column(c).to_pylist() for c in range(1, 5))):
+                data = _bytes(text)
+                old = np.array(_old_chunks(len(data), new or [], length), np.int64).reshape(-1, 2)
+                merged = merge_spans(np.append(old[:, 0], np.array(starts or [], np.int64)), np.append(old[:, 1], np.array(stops or [], np.int64)))
+                own = list(zip(*(m.tolist() for m in merged)))
+                spans.append([{"start": a, "stop": b} for a, b in own])
+                edges = [0, *(x for span in own for x in span), len(data)]
+                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                sizes.append(len(data))
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
+                                             names=["doc_id", "n_bytes", "removed", "kept"])
+
+    return cut
+
+
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, gram: int = GRAM,
+                   chunk: int = CHUNK) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also begins earlier.
 
     Earlier means in a document of smaller id, or further to the front of the
@@ -264,15 +328,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.select(F.sum(F.octet_length(F.col(text_column)).cast("long"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(size / PART_BYTES))
     least = F.lit(-2**63).cast("long")
     source = docs.select(F.coalesce(F.col(id_column).cast("long"), least).alias("id"), F.xxhash64(text_column).alias("mark"), F.col(text_column).alias("text"))
+    placed = source.repartition(parts, "id", "mark")
+    # Each different chunk is new in one document. Which ones these are goes back to it, so no task sees all copies of a chunk.
+    new = (placed.mapInArrow(_chunk_rows(length, gram, chunk), "high long, low long, id long, mark long, start int, stop int")
+           .groupBy("high", "low").agg(F.min(F.struct("id", "mark", "start", "stop")).alias("at"))
+           .groupBy("at.id", "at.mark").agg(F.collect_list(F.struct("at.start", "at.stop")).alias("new")))
+    fresh = placed.join(new, ["id", "mark"])
     lists = "part int, hashes array<long>, ids array<long>, marks array<long>, places array<int>"
     # Rows that repeat both id and text would seem to hold each other's strings.
-    repeated = (source.mapInArrow(_anchor_rows(length, gram, parts), lists).groupBy("part")
+    repeated = (fresh.select("id", "mark", "text", "new").mapInArrow(_anchor_rows(length, gram, parts), lists).groupBy("part")
                 .applyInArrow(_repeated_anchors, "id long, mark long, places array<int>")
                 .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
-    placed = source.repartition(parts, "id", "mark")
     surroundings = (placed.join(repeated, ["id", "mark"]).select("id", "mark", "text", "places")
                     .mapInArrow(_contexts(length, gram, parts), _SPANS))
     spans = (surroundings.groupBy("part").applyInArrow(_resolve(length), "id long, mark long, starts array<long>, stops array<long>")
@@ -281,4 +351,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))),
                            T.StructField("kept", T.BinaryType())])
-    return placed.join(spans, ["id", "mark"], "left").select(original.alias("id"), "text", "starts", "stops").mapInArrow(_cut, schema)
+    return placed.join(new, ["id", "mark"], "left").join(spans, ["id", "mark"], "left").select(
+        original.alias("id"), "text", "new", "starts", "stops").mapInArrow(_cut(length), schema)

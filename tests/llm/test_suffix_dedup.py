@@ -38,18 +38,19 @@ def plain_removal(texts, length):
     return out
 
 
-def assert_removed(docs, length, gram):
+def assert_removed(docs, length, gram, chunk=600):
     want = plain_removal({r.doc_id: r.text for r in docs.collect()}, length)
-    got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in remove_repeats(docs, length=length, gram=gram).collect()}
+    got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in remove_repeats(docs, length=length, gram=gram, chunk=chunk).collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("length,gram", [(12, 4), (20, 7)])
-def test_made_up_repeats(spark, length, gram):
+@pytest.mark.parametrize("length,gram,chunk", [(12, 4, 600), (12, 4, 15), (20, 7, 30), (20, 7, 60)])
+def test_made_up_repeats(spark, length, gram, chunk):
     rng = random.Random(length)
     passages = ["".join(rng.choices("abcdé ", k=rng.randrange(5, 60))) for _ in range(40)]
     texts = ["".join(rng.choice([*passages, "a" * 50, "xy" * 30]) for _ in range(rng.randrange(0, 7))) for _ in range(150)]
-    assert_removed(odd_docs(spark, texts), length, gram)
+    texts += ["".join(rng.choice(passages) for _ in range(40))] * 2 + texts[:20]
+    assert_removed(odd_docs(spark, texts), length, gram, chunk)
 
 
 def test_sample_equals_a_plain_search(spark, data_root):
