@@ -5,12 +5,25 @@ from __future__ import annotations
 import numpy as np
 
 
+def _order(rank: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Indices in order of rank, then key. Sorting single numbers is many times faster than sorting pairs."""
+    width = int(max(rank.max(initial=0), len(rank))).bit_length()
+    if 3 * width > 63:
+        return np.lexsort((key, rank))
+    key = key - key.min(initial=0)
+    if key.max(initial=0) >> width:
+        by_key = np.argsort(key)
+        dense = np.empty(len(key), np.int64)
+        dense[by_key] = np.cumsum(np.append(False, np.diff(key[by_key]) != 0)[:len(key)])
+        key = dense
+    return np.sort(rank << 2 * width | key << width | np.arange(len(key))) & ((1 << width) - 1)
+
+
 def _refine(rank: np.ndarray, key: np.ndarray, chosen: np.ndarray) -> None:
     """Split groups of equal rank by key. A rank is the place where its group begins."""
-    order = chosen[np.lexsort((key, rank[chosen]))] if len(chosen) else chosen
-    position = np.empty(len(rank), np.int64)
-    position[chosen] = np.arange(len(chosen))
-    own, keys = rank[order], key[position[order]]
+    order = _order(rank[chosen], key)
+    keys, order = key[order], chosen[order]
+    own = rank[order]
     new_group = np.append(True, own[1:] != own[:-1])
     new_part = new_group | np.append(True, keys[1:] != keys[:-1])
     place = np.arange(len(order))
@@ -130,19 +143,19 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     inherited[1:] = (before[1:] > 0) & (before[:-1] == before[1:] - 1) & (text[:-1] == text[before[1:] - 1])
     length = np.zeros(n, np.int64)
     active = np.flatnonzero(~inherited & (before >= 0))
-    padded = np.append(text, np.zeros(1, text.dtype))
     # Chains of inherited lengths fall by one each, so their heads are compared as far as the chain needs.
     heads = np.flatnonzero(~inherited)
     need = np.zeros(n, np.int64)
     need[heads] = limit + np.diff(np.append(heads, n)) - 1
-    step = 0
-    while len(active):
-        a, b = active + step, before[active] + step
-        same = (a < n) & (b < n) & (step < need[active])
-        same &= padded[np.minimum(a, n)] == padded[np.minimum(b, n)]
-        active = active[same]
-        length[active] += 1
-        step += 1
+    # Four symbols at a time, then one at a time where these differ.
+    padded = np.append(text, np.zeros(4, text.dtype)).astype(np.uint64)
+    fours = padded[:-3] | padded[1:-2] << np.uint64(16) | padded[2:-1] << np.uint64(32) | padded[3:] << np.uint64(48)
+    for symbols, width in ((fours, 4), (padded, 1)):
+        going = active
+        while len(going):
+            a, b = going + length[going], before[going] + length[going]
+            going = going[(np.maximum(a, b) + width <= n) & (length[going] < need[going]) & (symbols[np.minimum(a, n)] == symbols[np.minimum(b, n)])]
+            length[going] += width
     head = np.maximum.accumulate(np.where(inherited, 0, np.arange(n)))
     length = np.maximum(length[head] - (np.arange(n) - head), 0)
     return np.minimum(length[order], limit)

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from houndstar.llm.suffix_array import common_prefixes, suffix_array
 from houndstar.session import ship_package
@@ -175,7 +175,7 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array(ids[first], pa.int64()), "mark": pa.array(marks[first], pa.int64()), "places": lists})
 
 
-_SPANS = "part int, hash long, id long, mark long, start int, stop int, context binary"
+_SPANS = "part int, hash long, id long, mark long, start int, stop int, at int, context binary"
 
 
 def _contexts(length: int, gram: int, parts: int):
@@ -198,16 +198,41 @@ def _contexts(length: int, gram: int, parts: int):
                         if len(context) >= length and first[context][:3] != (id_, mark, start):
                             spans.append((id_, mark, start, stop))
                     else:
-                        first[context] = id_, mark, start, stop, crc32(data[at:at + gram])
-            own = [(h % parts, h, i, m, a, b, c) for c, (i, m, a, b, h) in first.items()]
-            own += [((i + m + a) % parts, None, i, m, a, b, None) for i, m, a, b in spans]
-            columns = list(zip(*own)) if own else [[]] * 7
-            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "hash", "id", "mark", "start", "stop", "context"])
+                        first[context] = id_, mark, start, stop, at - start, crc32(data[at:at + gram])
+            own = [(h % parts, h, i, m, a, b, at, c) for c, (i, m, a, b, at, h) in first.items()]
+            own += [((i + m + a) % parts, None, i, m, a, b, None, None) for i, m, a, b in spans]
+            columns = list(zip(*own)) if own else [[]] * 8
+            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["part", "hash", "id", "mark", "start", "stop", "at", "context"])
 
     return emit
 
 
+def comparable_parts(contexts: list[bytes], anchor: np.ndarray, at: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each context that can share a string of ``length`` bytes with another one of its anchor; empty if none can.
+
+    Equal strings have their anchor at the same offset. The possible offsets
+    are taken a few at a time: all strings with these have most of their bytes
+    in common, so contexts that differ there have no such string in common.
+    """
+    reach = length - gram + 1
+    step = max(reach // 8, 1)
+    first, last = np.full(len(contexts), np.iinfo(np.int64).max), np.full(len(contexts), -1)
+    sizes = np.array([len(c) for c in contexts], np.int64)
+    for earliest in range(1 - reach, 1, step):
+        low = at + earliest
+        high = low + step - 1
+        rows = np.flatnonzero((high >= 0) & (low + length <= sizes))
+        keys = np.array([xxh3_64_intdigest(contexts[i][a:b], seed) for i, a, b, seed in zip(
+            rows.tolist(), high[rows].tolist(), (low[rows] + length).tolist(), anchor[rows].tolist())], np.uint64)
+        _, where, times = np.unique(keys, return_inverse=True, return_counts=True)
+        alike = rows[times[where] > 1]
+        first[alike] = np.minimum(first[alike], np.maximum(low[alike], 0))
+        last[alike] = np.minimum(high[alike] + length, sizes[alike])
+    return np.where(last > 0, first, 0), np.maximum(last, 0)
+
+
 def repeated_strings(contexts: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Context and offset of every string of ``length`` bytes that an earlier place has too.
 
@@ -236,7 +261,7 @@ def repeated_strings(contexts: list[bytes], places: np.ndarray, length: int) ->
     return owner[repeats], offset[repeats]
 
 
-def _resolve(length: int):
+def _resolve(length: int, gram: int):
     """In one shard, the spans of each document that are repeats."""
     def own(table: pa.Table) -> pa.Table:
         whole = table.filter(pc.is_null(table["context"]))
@@ -265,11 +290,16 @@ def _resolve(length: int):
         anchor = np.cumsum(changed) - 1
         several = np.bincount(anchor, minlength=1)[anchor] > 1
         order, anchor, contexts = order[several], anchor[several], list(seen)
-        reach = np.cumsum([len(contexts[i]) for i in order]) // SHARD_BYTES
+        contexts = [contexts[i] for i in order]
+        begin, end = comparable_parts(contexts, anchor, rest["at"].to_numpy()[distinct[order]].astype(np.int64), length, gram)
+        some = np.flatnonzero(end > begin)
+        order, anchor, begin, contexts = order[some], anchor[some], begin[some], [contexts[i][begin[i]:end[i]] for i in some]
+        reach = np.cumsum([len(c) for c in contexts]) // SHARD_BYTES
         shard = reach[np.searchsorted(anchor, anchor)] if len(order) else order
-        for members in np.split(order, np.flatnonzero(np.diff(shard)) + 1):
-            context, offset = repeated_strings([contexts[i] for i in members], place[distinct[members]], length)
-            at = distinct[members[context]]
+        for members in np.split(np.arange(len(order)), np.flatnonzero(np.diff(shard)) + 1):
+            at = distinct[order[members]]
+            context, offset = repeated_strings([contexts[i] for i in members], place[at] + begin[members], length)
+            at, offset = at[context], offset + begin[members[context]]
             spans.append(np.stack([ids[at], marks[at], starts[at] + offset, starts[at] + offset + length]))
         ids, marks, starts, stops = np.concatenate(spans, axis=1).astype(np.int64)
         order = np.lexsort((starts, marks, ids))
@@ -345,7 +375,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
     surroundings = (placed.join(repeated, ["id", "mark"]).select("id", "mark", "text", "places")
                     .mapInArrow(_contexts(length, gram, parts), _SPANS))
-    spans = (surroundings.groupBy("part").applyInArrow(_resolve(length), "id long, mark long, starts array<long>, stops array<long>")
+    spans = (surroundings.groupBy("part").applyInArrow(_resolve(length, gram), "id long, mark long, starts array<long>, stops array<long>")
              .groupBy("id", "mark").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("stops")).alias("stops")))
     original = F.when(F.col("id") != least, F.col("id"))
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()),
