@@ -27,8 +27,9 @@ END = "\n"
 STATES = 8
 #: Share of each state's emissions that all states have in common, so that rare classes are possible everywhere.
 COMMON = 0.2
-#: Training cuts texts into sequences of this many words; scoring never cuts.
-SEQUENCE = 64
+#: Training cuts texts into sequences of this many words, each read with some words around it; scoring never cuts.
+SEQUENCE, AROUND = 64, 8
+PASSES = 6
 _CHUNK = 4096
 
 
@@ -52,14 +53,22 @@ class MarkovModel:
         start, move = start + 1, move + 1
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), (1 - COMMON) * own + COMMON * overall / overall.sum())
 
-    def expected_counts(self, seen: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected start, transition and emission counts of sequences (rows of ``seen``, padded at the end)."""
+    def expected_counts(self, seen: np.ndarray, lengths: np.ndarray, own: np.ndarray | None = None,
+                        before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected start, transition and emission counts of sequences (rows of ``seen``, padded at the end).
+
+        Only words where ``own`` holds count, each with the transition to it.
+        Sequences where ``before`` holds begin within a text, in an unknown state.
+        """
         n, steps = seen.shape
         states = len(self.start)
+        own = np.ones(seen.shape, bool) if own is None else own
+        before = np.zeros(n, bool) if before is None else before
+        begin = np.where(before[:, None], 1 / states, self.start)
         forward, scale = np.empty((steps, n, states)), np.ones((steps, n, 1))
         there = np.arange(steps)[:, None] < lengths
         for t in range(steps):
-            a = (forward[t - 1] @ self.move if t else self.start) * self.emit[seen[:, t]]
+            a = (forward[t - 1] @ self.move if t else begin) * self.emit[seen[:, t]]
             scale[t] = np.maximum(a.sum(axis=1, keepdims=True), 1e-300)
             forward[t] = np.where(there[t][:, None], a / scale[t], forward[t - 1] if t else a)
         move, emit = np.zeros_like(self.move), np.zeros_like(self.emit)
@@ -70,12 +79,13 @@ class MarkovModel:
             posterior[t] = p / np.maximum(p.sum(axis=1, keepdims=True), 1e-300)
             if t:
                 ahead = backward * self.emit[seen[:, t]] / scale[t] * there[t][:, None]
-                move += forward[t - 1].T @ ahead
+                move += forward[t - 1].T @ (ahead * own[:, t, None])
                 backward = np.where(there[t][:, None], ahead @ self.move.T, backward)
+        posterior *= own.T[:, :, None]
         flat = seen.T.ravel()
         for s in range(states):
             emit[:, s] = np.bincount(flat, weights=posterior[:, :, s].ravel(), minlength=len(emit))
-        return posterior[0].sum(axis=0), move * self.move, emit
+        return posterior[0][~before].sum(axis=0), move * self.move, emit
 
     def log10_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each sequence, however long."""
@@ -97,16 +107,21 @@ class MarkovModel:
         return out
 
 
-def _sequences(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts cut into padded training sequences, some thousand at a time."""
-    pieces = [t[i:i + SEQUENCE] for t in texts for i in range(0, len(t), SEQUENCE)]
-    pieces.sort(key=len)
+def _sequences(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts cut into padded training sequences, some thousand at a time, as :meth:`MarkovModel.expected_counts` takes them.
+
+    Every word is a sequence's own exactly once. The words around them make the
+    states at a cut as sure as those in the middle of a text.
+    """
+    pieces = [(t[max(0, i - AROUND):i + SEQUENCE + AROUND], min(i, AROUND)) for t in texts for i in range(0, len(t), SEQUENCE)]
+    pieces.sort(key=lambda p: len(p[0]))
     for i in range(0, len(pieces), _CHUNK):
         chunk = pieces[i:i + _CHUNK]
-        lengths = np.array([len(p) for p in chunk])
-        seen = np.zeros((len(chunk), lengths.max()), np.int64)
-        seen[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(chunk)
-        yield seen, lengths
+        lengths, lead = np.array([len(p) for p, _ in chunk]), np.array([n for _, n in chunk])
+        seen, step = np.zeros((len(chunk), lengths.max()), np.int64), np.arange(lengths.max())
+        seen[step < lengths[:, None]] = np.concatenate([p for p, _ in chunk])
+        own = (step >= lead[:, None]) & (step < np.minimum(lengths, lead + SEQUENCE)[:, None])
+        yield seen, lengths, own, lead > 0
 
 
 def word_classes(docs: DataFrame, text: Column, id_column: str = "id") -> DataFrame:
@@ -140,8 +155,8 @@ def baum_welch(model: MarkovModel, classes: DataFrame) -> MarkovModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = None
         for batch in batches:
-            for seen, lengths in _sequences(_arrays(batch["classes"])):
-                counts = shared.value.expected_counts(seen, lengths)
+            for sequences in _sequences(_arrays(batch["classes"])):
+                counts = shared.value.expected_counts(*sequences)
                 totals = counts if totals is None else tuple(a + b for a, b in zip(totals, counts))
         if totals is not None:
             start, move, emit = totals
@@ -158,14 +173,9 @@ def baum_welch(model: MarkovModel, classes: DataFrame) -> MarkovModel:
     return MarkovModel.from_counts(start, move, emit)
 
 
-def train(classes: DataFrame, states: int = STATES, passes: int = 2, sample: int = 1000, warm_up: int = 15) -> MarkovModel:
-    """Train on all rows of ``classes``; the starting point comes from ``sample`` rows, chosen by hash."""
-    first = classes.orderBy(F.xxhash64("id"), "classes").select(F.substring("classes", 1, 4000).alias("classes")).limit(sample).toPandas()
+def train(classes: DataFrame, states: int = STATES, passes: int = PASSES) -> MarkovModel:
+    """Train on all rows of ``classes``, whole, in every pass."""
     model = MarkovModel.random(states, WORD_CLASSES)
-    for _ in range(warm_up):
-        counts = [model.expected_counts(*chunk) for chunk in _sequences(_arrays(first["classes"]))]
-        if counts:
-            model = MarkovModel.from_counts(*[sum(c) for c in zip(*counts)])
     for _ in range(passes):
         model = baum_welch(model, classes)
     return model
@@ -179,7 +189,7 @@ def _word_weights(words: list[str], counts: np.ndarray) -> list[np.ndarray]:
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", states: int = STATES,
-                passes: int = 2) -> DataFrame:
+                passes: int = PASSES) -> DataFrame:
     """Log10 probability of every text under a model trained on the texts where ``learn`` holds.
 
     Returns one row per input row: ``doc_id``, ``learned``, ``n_tokens`` (words

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from houndstar.llm.markov_model import MarkovModel, score_texts
+from houndstar.llm.markov_model import MarkovModel, _sequences, score_texts
 from tests.llm.helpers import empty_docs, odd_docs, sample_docs
 
 
@@ -43,6 +43,16 @@ def test_likelihood_and_counts_equal_a_sum_over_all_paths():
         assert np.allclose(mine, want)
 
 
+def test_cut_texts_count_like_whole_ones():
+    rng, model = np.random.default_rng(9), small_model()
+    texts = [rng.integers(0, 5, n) for n in (0, 1, 63, 64, 65, 130, 700, 2000)]
+    cut = [sum(c) for c in zip(*[model.expected_counts(*s) for s in _sequences(texts)])]
+    whole = [sum(c) for c in zip(*[model.expected_counts(t[None], np.array([len(t)])) for t in texts if len(t)])]
+    assert np.isclose(cut[2].sum(), sum(map(len, texts))) and np.isclose(cut[1].sum(), sum(len(t) - 1 for t in texts if len(t)))
+    for mine, want in zip(cut, whole):
+        assert np.allclose(mine, want, rtol=0.002, atol=0.01)
+
+
 @pytest.mark.parametrize("source", ["odd", "sample"])
 def test_unigram_part_equals_plain_counts(spark, data_root, source):
     docs = odd_docs(spark) if source == "odd" else sample_docs(spark, data_root)
