@@ -128,7 +128,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_column:
     ``start``, ``length``, ``value``, ``known_format`` and ``score``. Without
     examples of both kinds nothing is removed and ``score`` is null.
     """
-    candidates = find_candidates(docs, id_column, text_column)
+    candidates = freeze(find_candidates(docs, id_column, text_column))
     if labelled is None:
         labelled = label_by_format(candidates).orderBy(F.xxhash64("value", "before"), "value", "before", "after").limit(TRAINING_FINDINGS)
         labelled = freeze(labelled.select("value", "before", "after", "label"))
