@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -53,9 +54,9 @@ class MarkovModel:
         start, move = start + 1, move + 1
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), (1 - COMMON) * own + COMMON * overall / overall.sum())
 
-    def expected_counts(self, seen: np.ndarray, lengths: np.ndarray, own: np.ndarray | None = None,
+    def expected_counts(self, seen: np.ndarray, own: np.ndarray | None = None,
                         before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected start, transition and emission counts of sequences (rows of ``seen``, padded at the end).
+        """Expected start, transition and emission counts of sequences of equal length (rows of ``seen``).
 
         Only words where ``own`` holds count, each with the transition to it.
         Sequences where ``before`` holds begin within a text, in an unknown state.
@@ -64,28 +65,29 @@ class MarkovModel:
         states = len(self.start)
         own = np.ones(seen.shape, bool) if own is None else own
         before = np.zeros(n, bool) if before is None else before
-        begin = np.where(before[:, None], 1 / states, self.start)
-        forward, scale = np.empty((steps, n, states)), np.ones((steps, n, 1))
-        there = np.arange(steps)[:, None] < lengths
+        emit, kind = self.emit[seen.T], self.emit.dtype
+        forward, ones = np.empty((steps, n, states), kind), np.ones(states, kind)
+        state = np.where(before[:, None], 1 / states, self.start).astype(kind)
         for t in range(steps):
-            a = (forward[t - 1] @ self.move if t else begin) * self.emit[seen[:, t]]
-            scale[t] = np.maximum(a.sum(axis=1, keepdims=True), 1e-300)
-            forward[t] = np.where(there[t][:, None], a / scale[t], forward[t - 1] if t else a)
-        move, emit = np.zeros_like(self.move), np.zeros_like(self.emit)
-        backward = np.ones((n, states))
-        posterior = np.empty_like(forward)
-        for t in range(steps - 1, -1, -1):
-            p = forward[t] * backward * there[t][:, None]
-            posterior[t] = p / np.maximum(p.sum(axis=1, keepdims=True), 1e-300)
-            if t:
-                ahead = backward * self.emit[seen[:, t]] / scale[t] * there[t][:, None]
-                move += forward[t - 1].T @ (ahead * own[:, t, None])
-                backward = np.where(there[t][:, None], ahead @ self.move.T, backward)
-        posterior *= own.T[:, :, None]
-        flat = seen.T.ravel()
-        for s in range(states):
-            emit[:, s] = np.bincount(flat, weights=posterior[:, :, s].ravel(), minlength=len(emit))
-        return posterior[0][~before].sum(axis=0), move * self.move, emit
+            np.multiply(state @ self.move if t else state, emit[t], out=forward[t])
+            scale = 1 / np.maximum(forward[t] @ ones, np.finfo(kind).tiny)[:, None]
+            forward[t] *= scale
+            emit[t] *= scale
+            state = forward[t]
+        move, backward = np.zeros((states, states)), np.ones((n, states), kind)
+        # With both directions scaled alike, their product is the probability of each state.
+        for t in range(steps - 1, 0, -1):
+            ahead = emit[t] * backward
+            forward[t] *= backward
+            backward = ahead @ self.move.T
+            ahead *= own[:, t, None]
+            move += forward[t - 1].T @ ahead
+        forward[0] *= backward
+        there = own.T.ravel()
+        posterior = np.ascontiguousarray(forward.reshape(-1, states)[there].T)
+        flat = seen.T.ravel()[there]
+        counts = np.stack([np.bincount(flat, weights=p, minlength=len(self.emit)) for p in posterior], axis=1)
+        return forward[0][~before].sum(axis=0, dtype=float), move * self.move, counts
 
     def log10_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each sequence, however long."""
@@ -107,21 +109,19 @@ class MarkovModel:
         return out
 
 
-def _sequences(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts cut into padded training sequences, some thousand at a time, as :meth:`MarkovModel.expected_counts` takes them.
+def _sequences(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts cut into training sequences, those of equal length together, as :meth:`MarkovModel.expected_counts` takes them.
 
     Every word is a sequence's own exactly once. The words around them make the
     states at a cut as sure as those in the middle of a text.
     """
     pieces = [(t[max(0, i - AROUND):i + SEQUENCE + AROUND], min(i, AROUND)) for t in texts for i in range(0, len(t), SEQUENCE)]
-    pieces.sort(key=lambda p: len(p[0]))
-    for i in range(0, len(pieces), _CHUNK):
-        chunk = pieces[i:i + _CHUNK]
-        lengths, lead = np.array([len(p) for p, _ in chunk]), np.array([n for _, n in chunk])
-        seen, step = np.zeros((len(chunk), lengths.max()), np.int64), np.arange(lengths.max())
-        seen[step < lengths[:, None]] = np.concatenate([p for p, _ in chunk])
-        own = (step >= lead[:, None]) & (step < np.minimum(lengths, lead + SEQUENCE)[:, None])
-        yield seen, lengths, own, lead > 0
+    for length, group in groupby(sorted(pieces, key=lambda p: len(p[0])), key=lambda p: len(p[0])):
+        group = list(group)
+        for i in range(0, len(group), _CHUNK):
+            seen, lead = np.stack([p for p, _ in group[i:i + _CHUNK]]), np.array([n for _, n in group[i:i + _CHUNK]])
+            step = np.arange(length)
+            yield seen, (step >= lead[:, None]) & (step < lead[:, None] + SEQUENCE), lead > 0
 
 
 def word_classes(docs: DataFrame, text: Column, id_column: str = "id") -> DataFrame:
@@ -148,8 +148,11 @@ def _arrays(column) -> list[np.ndarray]:
 
 
 def baum_welch(model: MarkovModel, classes: DataFrame) -> MarkovModel:
-    """One full pass: every task counts its own texts, the counts are added up by word class."""
-    shared = classes.sparkSession.sparkContext.broadcast(model)
+    """One full pass: every task counts its own texts, the counts are added up by word class.
+
+    Probabilities are single-precision within a sequence, sums double-precision.
+    """
+    shared = classes.sparkSession.sparkContext.broadcast(MarkovModel(*[x.astype(np.float32) for x in (model.start, model.move, model.emit)]))
     states = len(model.start)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -33,8 +33,8 @@ from houndstar.session import ship_package
 
 LENGTH = 100
 GRAM = 32
-#: Chunks end where an anchor of strings of this length is, about every half of it.
-CHUNK = 600
+#: Average distance of the places where texts are cut into chunks.
+CHUNK = 300
 #: Text whose anchors go to one task, on average.
 PART_BYTES = 64_000_000
 #: Bytes that one suffix array is built over, unless a single anchor has more around it.
@@ -67,14 +67,19 @@ def _slide(values: np.ndarray, width: int, better) -> np.ndarray:
     return best
 
 
+def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of every string of ``gram`` bytes."""
+    power, inverse = _power_tables(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * power)])
+    hashes = (sums[gram:] - sums[:-gram]) * inverse[:len(data) - gram + 1]
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_FACTOR)
+
+
 def anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of a text's bytes; every ``length`` bytes hold one, chosen by them alone."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    power, inverse = _power_tables(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * power)])
-    hashes = (sums[gram:] - sums[:-gram]) * inverse[:len(data) - gram + 1]
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_FACTOR)
+    hashes = gram_hashes(data, gram)
     width = length - gram + 1
     least = _slide(hashes, width, np.minimum)
     around = np.pad(least, (width - 1, width - 1))
@@ -107,7 +112,7 @@ def chunks(data: bytes, length: int, gram: int, chunk: int) -> tuple[np.ndarray,
     last = len(data) - length + 1
     if last <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    cuts = anchors(np.frombuffer(data, np.uint8), chunk, gram)[0]
+    cuts = np.flatnonzero(gram_hashes(np.frombuffer(data, np.uint8), gram) < np.uint64(2**64 // chunk))
     bounds = np.concatenate([[0], cuts[(cuts > 0) & (cuts < last)], [last]])
     return bounds[:-1], bounds[1:]
 

@@ -29,7 +29,6 @@ def test_likelihood_and_counts_equal_a_sum_over_all_paths():
     model, texts = small_model(), [[0, 3, 4, 1], [2], [1, 1]]
     got = model.log10_likelihoods([np.array(t) for t in texts])
     assert np.allclose(got, [math.log10(sum(p for _, p in paths(model, t))) for t in texts])
-    padded, lengths = np.array([[0, 3, 4, 1], [2, 0, 0, 0], [1, 1, 0, 0]]), np.array([4, 1, 2])
     start, move, emit = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
     for t in texts:
         total = sum(p for _, p in paths(model, t))
@@ -39,7 +38,8 @@ def test_likelihood_and_counts_equal_a_sum_over_all_paths():
                 move[a, b] += p / total
             for s, x in zip(path, t):
                 emit[x, s] += p / total
-    for mine, want in zip(model.expected_counts(padded, lengths), (start, move, emit)):
+    counted = [sum(c) for c in zip(*[model.expected_counts(np.array([t])) for t in texts])]
+    for mine, want in zip(counted, (start, move, emit)):
         assert np.allclose(mine, want)
 
 
@@ -47,7 +47,7 @@ def test_cut_texts_count_like_whole_ones():
     rng, model = np.random.default_rng(9), small_model()
     texts = [rng.integers(0, 5, n) for n in (0, 1, 63, 64, 65, 130, 700, 2000)]
     cut = [sum(c) for c in zip(*[model.expected_counts(*s) for s in _sequences(texts)])]
-    whole = [sum(c) for c in zip(*[model.expected_counts(t[None], np.array([len(t)])) for t in texts if len(t)])]
+    whole = [sum(c) for c in zip(*[model.expected_counts(t[None]) for t in texts if len(t)])]
     assert np.isclose(cut[2].sum(), sum(map(len, texts))) and np.isclose(cut[1].sum(), sum(len(t) - 1 for t in texts if len(t)))
     for mine, want in zip(cut, whole):
         assert np.allclose(mine, want, rtol=0.002, atol=0.01)

@@ -38,13 +38,13 @@ def plain_removal(texts, length):
     return out
 
 
-def assert_removed(docs, length, gram, chunk=600):
+def assert_removed(docs, length, gram, chunk=300):
     want = plain_removal({r.doc_id: r.text for r in docs.collect()}, length)
     got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in remove_repeats(docs, length=length, gram=gram, chunk=chunk).collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("length,gram,chunk", [(12, 4, 600), (12, 4, 15), (20, 7, 30), (20, 7, 60)])
+@pytest.mark.parametrize("length,gram,chunk", [(12, 4, 300), (12, 4, 15), (20, 7, 30), (20, 7, 60)])
 def test_made_up_repeats(spark, length, gram, chunk):
     rng = random.Random(length)
     passages = ["".join(rng.choices("abcdé ", k=rng.randrange(5, 60))) for _ in range(40)]
