@@ -35,8 +35,9 @@ LENGTH = 100
 GRAM = 32
 #: Average distance of the places where texts are cut into chunks.
 CHUNK = 300
-#: Text whose anchors go to one task, on average.
-PART_BYTES = 64_000_000
+#: Text whose anchors are compared in one task, on average. The fewer parts there are, the more neighbouring repeats
+#: of a document meet in one and become a single span.
+PART_BYTES = 32_000_000
 #: Bytes that one suffix array is built over, unless a single anchor has more around it.
 SHARD_BYTES = 1_500_000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -364,10 +365,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     ship_package(spark)
     size = docs.select(F.sum(F.octet_length(F.col(text_column)).cast("long"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(size / PART_BYTES))
+    parts = max(spark.sparkContext.defaultParallelism, ceil(size / PART_BYTES))
     least = F.lit(-2**63).cast("long")
     source = docs.select(F.coalesce(F.col(id_column).cast("long"), least).alias("id"), F.xxhash64(text_column).alias("mark"), F.col(text_column).alias("text"))
-    placed = source.repartition(parts, "id", "mark")
+    placed = source.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts), "id", "mark")
     # Each different chunk is new in one document. Which ones these are goes back to it, so no task sees all copies of a chunk.
     new = (placed.mapInArrow(_chunk_rows(length, gram, chunk), "high long, low long, id long, mark long, start int, stop int")
            .groupBy("high", "low").agg(F.min(F.struct("id", "mark", "start", "stop")).alias("at"))
