@@ -37,7 +37,7 @@ GRAM = 32
 CHUNK = 300
 #: Text whose anchors are compared in one task, on average. The fewer parts there are, the more neighbouring repeats
 #: of a document meet in one and become a single span.
-PART_BYTES = 32_000_000
+PART_BYTES = 12_000_000
 #: Bytes that one suffix array is built over, unless a single anchor has more around it.
 SHARD_BYTES = 1_500_000
 _FACTOR = 0x9E3779B97F4A7C15
