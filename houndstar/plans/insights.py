@@ -5,14 +5,14 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houndstar.functions.ranges import midpoint, range_max, range_min
 from houndstar.functions.text import split_items, title_case
 from houndstar.operators.scoring import lexicon_table_score
 from houndstar.plans import models
-from houndstar.plans.duckdb_sql import DIM_BREED, FACT_BREED_METRICS, FAMILY_FRIENDLY_SCORES, STG_BREEDS, TRAIT_LEXICON_SCORE
+from houndstar.plans.duckdb_sql import DIM_BREED, DIM_TEMPERAMENTS, FACT_BREED_METRICS, FAMILY_FRIENDLY_SCORES, STG_BREEDS, TRAIT_LEXICON_SCORE
 from houndstar.plans.star import raw_table, stg_breeds
 from houndstar.plans.suite import build_models
 from houndstar.session import checkpoint_dir, freeze
@@ -64,6 +64,54 @@ def trait_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_combinations(keyed.select(distinct_traits().alias("traits"), models.family_friendly_flag()))
 
 
+def nearest_family_friendly(breeds: DataFrame, k: int = 3) -> DataFrame:
+    """For each breed that isn't family friendly, the ``k`` family-friendly ones with the most similar traits.
+
+    Similarity is the share of common traits in all traits of both. Breeds with
+    equal traits are compared once, and each pair of trait sets meets only in
+    its first common trait.
+    """
+    def first(rows: DataFrame, *order) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy("traits").orderBy(*order))).where(F.col("rank") <= k)
+
+    some = breeds.where(F.size("traits") > 0)
+    others = some.where("NOT is_family_friendly")
+    offered = first(some.where("is_family_friendly"), "breed_id").groupBy("traits").agg(
+        F.array_sort(F.collect_list(F.struct("breed_id", "breed_name"))).alias("offers"))
+    asked = others.select("traits").distinct().select("traits", F.explode("traits").alias("trait"))
+    met = asked.join(offered.select(F.col("traits").alias("theirs"), "offers", F.explode("traits").alias("trait")), "trait")
+    common = F.array_intersect("traits", "theirs")
+    pairs = met.where(common[0] == F.col("trait")).select(
+        "traits", "offers", (F.size(common) / F.size(F.array_union("traits", "theirs"))).alias("similarity"))
+    # The best k breeds are among those of the best k sets, ties by each set's smallest id.
+    best = first(pairs, F.desc("similarity"), F.col("offers")[0]["breed_id"]).select("traits", "similarity", F.inline("offers"))
+    ranked = first(best.withColumnsRenamed({"breed_id": "alternative_id", "breed_name": "alternative_name"}), F.desc("similarity"), "alternative_id")
+    return others.select("breed_id", "traits").join(ranked, "traits").select(
+        "breed_id", F.col("rank").cast("bigint").alias("rank"), "alternative_id", "alternative_name", "similarity")
+
+
+def family_friendly_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three family-friendly breeds of similar temperament for every breed that isn't family friendly."""
+    keyed = models.with_scores(stg_breeds(spark, data_dir).where("breed_id IS NOT NULL"))
+    return nearest_family_friendly(freeze(keyed.select("breed_id", "breed_name", distinct_traits().alias("traits"), models.family_friendly_flag())))
+
+
+FAMILY_FRIENDLY_ALTERNATIVES = f"""
+WITH traits AS (
+  SELECT breed_id, temperament, count(*) OVER (PARTITION BY breed_id) AS n
+  FROM (SELECT DISTINCT breed_id, temperament FROM ({DIM_TEMPERAMENTS}) WHERE breed_id IS NOT NULL)
+), dim AS (SELECT breed_id, breed_name, is_family_friendly FROM ({DIM_BREED})
+), pairs AS (
+  SELECT a.breed_id, b.breed_id AS alternative_id, count(*) / (any_value(a.n) + any_value(b.n) - count(*))::DOUBLE AS similarity
+  FROM traits a JOIN traits b USING (temperament)
+  WHERE a.breed_id IN (SELECT breed_id FROM dim WHERE NOT is_family_friendly) AND b.breed_id IN (SELECT breed_id FROM dim WHERE is_family_friendly)
+  GROUP BY a.breed_id, b.breed_id
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY breed_id ORDER BY similarity DESC, alternative_id) AS rank FROM pairs)
+SELECT r.breed_id, rank, alternative_id, d.breed_name AS alternative_name, similarity
+FROM ranked r JOIN dim d ON d.breed_id = alternative_id WHERE rank <= 3
+"""
+
+
 def weight_lifespan_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly weight and life span go together: correlation, and years gained per kg."""
     weight, years = F.col("weight_kg_avg"), F.col("life_span_years_avg")

@@ -9,6 +9,7 @@ from houndstar.plans import audits, insights, operations, star
 from tests.compare import assert_same, normalise
 
 SQL = {
+    "family_friendly_alternatives": (insights.family_friendly_alternatives, insights.FAMILY_FRIENDLY_ALTERNATIVES),
     "weight_lifespan_correlation": (insights.weight_lifespan_correlation, insights.WEIGHT_LIFESPAN_CORRELATION),
     "weight_class_audit": (insights.weight_class_audit, insights.WEIGHT_CLASS_AUDIT),
     "lexicon_change_impact": (insights.lexicon_change_impact, insights.LEXICON_CHANGE_IMPACT),
