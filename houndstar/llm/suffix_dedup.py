@@ -368,21 +368,24 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     parts = max(spark.sparkContext.defaultParallelism, ceil(size / PART_BYTES))
     least = F.lit(-2**63).cast("long")
     source = docs.select(F.coalesce(F.col(id_column).cast("long"), least).alias("id"), F.xxhash64(text_column).alias("mark"), F.col(text_column).alias("text"))
-    placed = source.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts), "id", "mark")
+    # Whatever joins the texts is dealt into as many partitions, so that one shuffle of the texts serves all steps.
+    by_document = lambda rows: rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts), "id", "mark")
+    placed = by_document(source)
     # Each different chunk is new in one document. Which ones these are goes back to it, so no task sees all copies of a chunk.
-    new = (placed.mapInArrow(_chunk_rows(length, gram, chunk), "high long, low long, id long, mark long, start int, stop int")
-           .groupBy("high", "low").agg(F.min(F.struct("id", "mark", "start", "stop")).alias("at"))
-           .groupBy("at.id", "at.mark").agg(F.collect_list(F.struct("at.start", "at.stop")).alias("new")))
+    firsts = (placed.mapInArrow(_chunk_rows(length, gram, chunk), "high long, low long, id long, mark long, start int, stop int")
+              .groupBy("high", "low").agg(F.min(F.struct("id", "mark", "start", "stop")).alias("at")))
+    new = by_document(firsts.select("at.*")).groupBy("id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("new"))
     fresh = placed.join(new, ["id", "mark"])
     lists = "part int, hashes array<long>, ids array<long>, marks array<long>, places array<int>"
     # Rows that repeat both id and text would seem to hold each other's strings.
-    repeated = (fresh.select("id", "mark", "text", "new").mapInArrow(_anchor_rows(length, gram, parts), lists).groupBy("part")
-                .applyInArrow(_repeated_anchors, "id long, mark long, places array<int>")
-                .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
+    found = (fresh.select("id", "mark", "text", "new").mapInArrow(_anchor_rows(length, gram, parts), lists).groupBy("part")
+             .applyInArrow(_repeated_anchors, "id long, mark long, places array<int>"))
+    repeated = by_document(found).groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
     surroundings = (placed.join(repeated, ["id", "mark"]).select("id", "mark", "text", "places")
                     .mapInArrow(_contexts(length, gram, parts), _SPANS))
-    spans = (surroundings.groupBy("part").applyInArrow(_resolve(length, gram), "id long, mark long, starts array<long>, stops array<long>")
-             .groupBy("id", "mark").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("stops")).alias("stops")))
+    resolved = surroundings.groupBy("part").applyInArrow(_resolve(length, gram), "id long, mark long, starts array<long>, stops array<long>")
+    spans = (by_document(resolved).groupBy("id", "mark")
+             .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("stops")).alias("stops")))
     original = F.when(F.col("id") != least, F.col("id"))
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))),
