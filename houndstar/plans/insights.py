@@ -20,6 +20,8 @@ from houndstar.sources.tables import read_table, scratch_path
 
 #: A combination counts if so many breeds share it, and at least one in so many of those with traits.
 LEAST_BREEDS, LEAST_SHARE = 2, 1000
+#: Breeds with up to so many traits are found by their combinations of traits.
+MOST_TRAITS = 10
 KG_PER_POUND = 0.45359237
 #: The dashboard table has one file per so many rows, and at least so many files.
 ROWS_PER_FILE, LEAST_FILES = 1_000_000, 16
@@ -64,29 +66,51 @@ def trait_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_combinations(keyed.select(distinct_traits().alias("traits"), models.family_friendly_flag()))
 
 
+def _subsets(traits: str) -> Column:
+    """All sets of one or more of a row's traits, each in the row's order."""
+    grow = lambda found, t: F.concat(found, F.transform(found, lambda s: F.array_append(s, t)))
+    return F.filter(F.aggregate(traits, F.array(F.array().cast("array<string>")), grow), lambda s: F.size(s) > 0)
+
+
+def _compared_pairs(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The similarity of every asked set and offered breed with a common trait; two sets meet only in their first one."""
+    theirs = offered.select(F.col("traits").alias("theirs"), "offers", F.explode("traits").alias("trait"))
+    common = F.array_intersect("traits", "theirs")
+    met = asked.select("set_id", "traits", F.explode("traits").alias("trait")).join(theirs, "trait").where(common[0] == F.col("trait"))
+    return met.select("set_id", (F.size(common) / F.size(F.array_union("traits", "theirs"))).alias("similarity"), F.explode("offers").alias("alternative_id"))
+
+
 def nearest_family_friendly(breeds: DataFrame, k: int = 3) -> DataFrame:
     """For each breed that isn't family friendly, the ``k`` family-friendly ones with the most similar traits.
 
     Similarity is the share of common traits in all traits of both. Breeds with
-    equal traits are compared once, and each pair of trait sets meets only in
-    its first common trait.
+    equal traits are compared once. Of all breeds that have some traits in
+    common with a set, those with the fewest traits are the most similar, so
+    each combination of traits offers only its first ``k`` breeds by number of
+    traits and id. Breeds with more than ``MOST_TRAITS`` traits have too many
+    combinations and are compared one by one.
     """
-    def first(rows: DataFrame, *order) -> DataFrame:
-        return rows.withColumn("rank", F.row_number().over(Window.partitionBy("traits").orderBy(*order))).where(F.col("rank") <= k)
+    def first(rows: DataFrame, key: str, *order) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("rank") <= k)
 
     some = breeds.where(F.size("traits") > 0)
-    others = some.where("NOT is_family_friendly")
-    offered = first(some.where("is_family_friendly"), "breed_id").groupBy("traits").agg(
-        F.array_sort(F.collect_list(F.struct("breed_id", "breed_name"))).alias("offers"))
-    asked = others.select("traits").distinct().select("traits", F.explode("traits").alias("trait"))
-    met = asked.join(offered.select(F.col("traits").alias("theirs"), "offers", F.explode("traits").alias("trait")), "trait")
-    common = F.array_intersect("traits", "theirs")
-    pairs = met.where(common[0] == F.col("trait")).select(
-        "traits", "offers", (F.size(common) / F.size(F.array_union("traits", "theirs"))).alias("similarity"))
-    # The best k breeds are among those of the best k sets, ties by each set's smallest id.
-    best = first(pairs, F.desc("similarity"), F.col("offers")[0]["breed_id"]).select("traits", "similarity", F.inline("offers"))
-    ranked = first(best.withColumnsRenamed({"breed_id": "alternative_id", "breed_name": "alternative_name"}), F.desc("similarity"), "alternative_id")
-    return others.select("breed_id", "traits").join(ranked, "traits").select(
+    others, few = some.where("NOT is_family_friendly"), F.size("traits") <= MOST_TRAITS
+    offered = freeze(first(some.where("is_family_friendly"), "traits", "breed_id").groupBy("traits").agg(F.collect_list("breed_id").alias("offers")))
+    asked = freeze(others.groupBy("traits").agg(F.min("breed_id").alias("set_id")))
+    offers = first(offered.where(few).select(F.size("traits").alias("size"), F.explode("offers").alias("breed_id"), "traits").select(
+        "size", "breed_id", F.explode(_subsets("traits")).alias("common")), "common", "size", "breed_id")
+    offers = offers.groupBy("common").agg(F.collect_list(F.struct("size", "breed_id")).alias("offers"))
+    met = asked.where(few).select("set_id", F.size("traits").alias("own"), F.explode(_subsets("traits")).alias("common")).join(offers, "common")
+    # Dealt by set once, for the best similarity of each breed and for the best breeds.
+    met = met.select("set_id", "own", F.size("common").alias("n"), "offers").repartition("set_id").select("set_id", "own", "n", F.inline("offers"))
+    pairs = met.select("set_id", (F.col("n") / (F.col("own") + F.col("size") - F.col("n"))).alias("similarity"), F.col("breed_id").alias("alternative_id"))
+    best = first(pairs.groupBy("set_id", "alternative_id").agg(F.max("similarity").alias("similarity")), "set_id", F.desc("similarity"), "alternative_id")
+    many = _compared_pairs(asked.where(~few), offered).union(_compared_pairs(asked.where(few), offered.where(~few)))
+    best = best.select("set_id", "similarity", "alternative_id").union(many)
+    ranked = first(best, "set_id", F.desc("similarity"), "alternative_id")
+    names = some.where("is_family_friendly").select(F.col("breed_id").alias("alternative_id"), F.col("breed_name").alias("alternative_name"))
+    named = ranked.join(names, "alternative_id").join(asked, "set_id")
+    return others.select("breed_id", "traits").join(named, "traits").select(
         "breed_id", F.col("rank").cast("bigint").alias("rank"), "alternative_id", "alternative_name", "similarity")
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -91,3 +92,19 @@ def test_catalog_counts_every_column(spark, sf001):
             assert (r.data_type, r.n_rows, r.n_null) == (kind, len(values), int(values[name].isna().sum()))
     assert got["dim_breed", "origin"].depends_on == ["family_friendly_scores", "stg_breeds"] and got["breed_raw", "id"].depends_on == []
     assert len({m for m, _ in got}) == 6
+
+
+@pytest.mark.parametrize("most", [10, 3, 0])
+def test_only_breeds_of_many_traits_are_compared_one_by_one(spark, monkeypatch, most):
+    rng = random.Random(3)
+    rows = [(i, f"b{i}", sorted(rng.sample("abcdefgh", rng.randrange(6))), rng.random() < 0.5) for i in range(150)]
+    want = set()
+    for i, _, own, friendly in rows:
+        near = sorted((-len({*own} & {*t}) / len({*own} | {*t}), j, n) for j, n, t, f in rows if f and {*own} & {*t})
+        want |= {(i, rank, j, n, -s) for rank, (s, j, n) in enumerate(near[:3], 1) if not friendly}
+    monkeypatch.setattr(insights, "MOST_TRAITS", most)
+    compared, pairs = [], insights._compared_pairs
+    monkeypatch.setattr(insights, "_compared_pairs", lambda *sets: compared.append(pairs(*sets).count()) or pairs(*sets))
+    breeds = spark.createDataFrame(rows, "breed_id long, breed_name string, traits array<string>, is_family_friendly boolean")
+    assert {tuple(r) for r in insights.nearest_family_friendly(breeds).collect()} == want
+    assert (sum(compared) > 0) == (most < 5)
