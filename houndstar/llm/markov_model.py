@@ -9,8 +9,7 @@ never leave the tasks that own the words.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houndstar.llm.postings import WORD_CLASSES, lower_ascii, word_class, word_sums
+from houndstar.llm.postings import WORD_CLASSES, word_class, word_sums
 from houndstar.session import freeze, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,7 +30,8 @@ COMMON = 0.2
 #: Training cuts texts into sequences of this many words, each read with some words around it; scoring never cuts.
 SEQUENCE, AROUND = 64, 8
 PASSES = 6
-_CHUNK = 4096
+#: Sequences that are followed together, and words whose emissions are added up together.
+_CHUNK, _WAITING = 2048, 1_000_000
 
 
 class MarkovModel:
@@ -61,33 +61,63 @@ class MarkovModel:
         Only words where ``own`` holds count, each with the transition to it.
         Sequences where ``before`` holds begin within a text, in an unknown state.
         """
-        n, steps = seen.shape
-        states = len(self.start)
         own = np.ones(seen.shape, bool) if own is None else own
-        before = np.zeros(n, bool) if before is None else before
-        emit, kind = self.emit[seen.T], self.emit.dtype
-        forward, ones = np.empty((steps, n, states), kind), np.ones(states, kind)
-        state = np.where(before[:, None], 1 / states, self.start).astype(kind)
+        return self.total_counts([(seen, own, np.zeros(len(seen), bool) if before is None else before)])
+
+    def total_counts(self, groups: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sum of :meth:`expected_counts` over groups of sequences.
+
+        Emissions are added up for many groups at once, as each sum goes through the whole table of classes.
+        """
+        states = len(self.start)
+        start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(self.emit)))
+        by_state = np.ascontiguousarray(self.emit.T)
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def add_up() -> None:
+            if waiting:
+                words = np.concatenate([w for w, _ in waiting])
+                for i in range(states):
+                    emit[i] += np.bincount(words, weights=np.concatenate([p[i] for _, p in waiting]), minlength=len(self.emit))
+                waiting.clear()
+
+        for seen, own, before in groups:
+            first, moved, likely = self._posterior(by_state, seen, own, before)
+            start += first
+            move += moved
+            there = np.flatnonzero(own.T)
+            waiting.append((seen.T.ravel()[there], likely.take(there, axis=1)))
+            if sum(len(w) for w, _ in waiting) > _WAITING:
+                add_up()
+        add_up()
+        return start, move * self.move, emit.T
+
+    def _posterior(self, by_state: np.ndarray, seen: np.ndarray, own: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start counts, transition counts yet to be multiplied by ``move``, and the probability of each state at each word.
+
+        Sequences are the last axis of all arrays, so that every step works on long runs of numbers.
+        """
+        n, steps = seen.shape
+        states, kind = len(self.start), by_state.dtype
+        emit, own = by_state.take(seen.T, axis=1), own.T.astype(kind)
+        forward, into = np.empty((states, steps, n), kind), np.ascontiguousarray(self.move.T)
+        state = np.where(before, 1 / states, self.start[:, None]).astype(kind)
         for t in range(steps):
-            np.multiply(state @ self.move if t else state, emit[t], out=forward[t])
-            scale = 1 / np.maximum(forward[t] @ ones, np.finfo(kind).tiny)[:, None]
-            forward[t] *= scale
-            emit[t] *= scale
-            state = forward[t]
-        move, backward = np.zeros((states, states)), np.ones((n, states), kind)
+            now = np.multiply(into @ state if t else state, emit[:, t], out=forward[:, t])
+            scale = 1 / np.maximum(now.sum(axis=0), np.finfo(kind).tiny)
+            now *= scale
+            emit[:, t] *= scale
+            state = now
+        move, backward = np.zeros((states, states)), np.ones((states, n), kind)
         # With both directions scaled alike, their product is the probability of each state.
         for t in range(steps - 1, 0, -1):
-            ahead = emit[t] * backward
-            forward[t] *= backward
-            backward = ahead @ self.move.T
-            ahead *= own[:, t, None]
-            move += forward[t - 1].T @ ahead
-        forward[0] *= backward
-        there = own.T.ravel()
-        posterior = np.ascontiguousarray(forward.reshape(-1, states)[there].T)
-        flat = seen.T.ravel()[there]
-        counts = np.stack([np.bincount(flat, weights=p, minlength=len(self.emit)) for p in posterior], axis=1)
-        return forward[0][~before].sum(axis=0, dtype=float), move * self.move, counts
+            ahead = emit[:, t] * backward
+            forward[:, t] *= backward
+            backward = self.move @ ahead
+            ahead *= own[t]
+            move += forward[:, t - 1] @ ahead.T
+        forward[:, 0] *= backward
+        return forward[:, 0, ~before].sum(axis=1, dtype=float), move, forward.reshape(states, -1)
 
     def log10_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each sequence, however long."""
@@ -127,11 +157,11 @@ def _sequences(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
 def word_classes(docs: DataFrame, text: Column, id_column: str = "id") -> DataFrame:
     """Each text as the classes of its words and its end (binary, 16-bit), next to its id and ``learn``."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern = re.compile(WORD)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [pattern.findall(lower_ascii(t or "")) + [END] for t in part.column(2).to_pylist()]
+                # As bytes, texts split and turn to lower case at ASCII characters only, as WORD does.
+                texts = [(t or b"").lower().split() + [END.encode()] for t in part.column(2).cast(pa.binary()).to_pylist()]
                 codes, words = pd.factorize(np.array([w for t in texts for w in t], dtype=object))
                 classes = word_class(words)[codes].astype(np.uint16)
                 cuts = np.cumsum([len(t) for t in texts])[:-1]
@@ -158,9 +188,8 @@ def baum_welch(model: MarkovModel, classes: DataFrame) -> MarkovModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = None
         for batch in batches:
-            for sequences in _sequences(_arrays(batch["classes"])):
-                counts = shared.value.expected_counts(*sequences)
-                totals = counts if totals is None else tuple(a + b for a, b in zip(totals, counts))
+            counts = shared.value.total_counts(_sequences(_arrays(batch["classes"])))
+            totals = counts if totals is None else tuple(a + b for a, b in zip(totals, counts))
         if totals is not None:
             start, move, emit = totals
             used = np.flatnonzero(emit.sum(axis=1))

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from houndstar.llm.markov_model import MarkovModel, _sequences, score_texts
+from houndstar.llm import markov_model
+from houndstar.llm.markov_model import END, WORD, MarkovModel, _sequences, score_texts, word_classes
+from houndstar.llm.postings import lower_ascii, word_class
 from tests.llm.helpers import empty_docs, odd_docs, sample_docs
 
 
@@ -53,6 +55,23 @@ def test_cut_texts_count_like_whole_ones():
         assert np.allclose(mine, want, rtol=0.002, atol=0.01)
 
 
+def test_groups_counted_together_add_up_to_the_same(monkeypatch):
+    rng, model = np.random.default_rng(3), small_model()
+    groups = list(_sequences([rng.integers(0, 5, n) for n in (1, 7, 7, 90, 300)]))
+    apart = [sum(c) for c in zip(*[model.expected_counts(*g) for g in groups])]
+    for waiting in (1, 150, 10_000):
+        monkeypatch.setattr(markov_model, "_WAITING", waiting)
+        for mine, want in zip(model.total_counts(groups), apart):
+            assert np.allclose(mine, want)
+
+
+def test_classes_are_those_of_the_words(spark):
+    texts = ["A\u00a0b \u2003c\x1cD\x0be\x85f", "\u00c4 \u0130 K", " ", "", None, "x\r\nY\tx"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("learn", F.lit(True))
+    got = {r.id: np.frombuffer(r.classes, np.uint16).tolist() for r in word_classes(docs, F.col("text")).collect()}
+    assert got == {i: word_class([*re.findall(WORD, lower_ascii(t or "")), END]).tolist() for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("source", ["odd", "sample"])
 def test_unigram_part_equals_plain_counts(spark, data_root, source):
     docs = odd_docs(spark) if source == "odd" else sample_docs(spark, data_root)
